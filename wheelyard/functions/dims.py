@@ -41,7 +41,9 @@ def site_names(factories: DataFrame, trim: bool = False) -> DataFrame:
     Codes are compared as integers, so '0123' and '123' are one site.  When
     two register rows share an integer code the smallest non-null name wins.
     """
-    name = F.trim(F.col("factory_name")) if trim else F.col("factory_name")
+    name = F.col("factory_name")
+    if trim:
+        name = F.regexp_replace(name, r"^\s+|\s+$", "")
     names = (factories.select(lead_int("factory_code").alias("site_code"), name.alias("site_name"))
              .where(F.col("site_code").isNotNull())
              .groupBy("site_code").agg(F.min("site_name").alias("site_name")))

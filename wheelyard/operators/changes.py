@@ -37,13 +37,13 @@ def _member_set(group: str) -> Column:
     return F.filter(F.array(*items), lambda e: e["serial"].isNotNull())
 
 
-def _neighbour_frame(visits: DataFrame) -> DataFrame:
+def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Numbered visits with own, predecessor and successor serial sets per group."""
-    base = visits.select("order_number", "carriage_code", "repair_date_iso", *SERIALS)
+    base = visits.select("order_number", "carriage_code", "repair_date_iso", *SERIALS, *carry)
     numbered = number_visits(base)
     sets = [f"set_{g}" for g in GROUPS]
     with_sets = numbered.select(
-        "order_number", "carriage_code", "visit_no", *SERIALS,
+        "order_number", "carriage_code", "visit_no", *carry, *SERIALS,
         *[_member_set(g).alias(f"set_{g}") for g in GROUPS])
     joined = attach_neighbours(with_sets, ["order_number", *sets])
     # P: own set on the first visit; N: own set when there is no successor (last visit)
@@ -56,7 +56,8 @@ def _neighbour_frame(visits: DataFrame) -> DataFrame:
                     .otherwise(F.col(f"next_set_{g}")).alias(f"n_{g}"))
     return joined.select(
         "order_number", "carriage_code", "visit_no", "prev_order_number", "next_order_number",
-        *SERIALS, *[f"prev_set_{g}" for g in GROUPS], *[f"next_set_{g}" for g in GROUPS], *cols)
+        *carry, *SERIALS, *[f"prev_set_{g}" for g in GROUPS], *[f"next_set_{g}" for g in GROUPS],
+        *cols)
 
 
 def _in_set(x: Column, members: Column) -> Column:
@@ -69,9 +70,12 @@ def _near_count(x_digits: str, members: str) -> Column:
     return F.expr(f"size(filter({members}, e -> e.has_digit AND {cond}))")
 
 
-def analyse_visits(visits: DataFrame) -> DataFrame:
-    """Per visit: visit_no, neighbours, and ``{slot}_action`` / ``{slot}_err`` for all ten slots."""
-    nb = _neighbour_frame(visits)
+def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per visit: visit_no, neighbours, and ``{slot}_action`` / ``{slot}_err`` for all ten slots.
+
+    ``carry`` names further visit columns to keep in the result.
+    """
+    nb = _neighbour_frame(visits, tuple(carry))
     digits = [serial_digits(s).alias(f"{s}__d") for s in SERIALS]
     nb = nb.select("*", *digits)
     out_cols = []
@@ -94,7 +98,7 @@ def analyse_visits(visits: DataFrame) -> DataFrame:
         for name, c in raw.items():
             out_cols.append(F.when(all_three, 4).otherwise(c).cast("int").alias(f"{name}_action"))
     return nb.select("order_number", "carriage_code", "visit_no", "prev_order_number",
-                     "next_order_number", *SERIALS, *out_cols)
+                     "next_order_number", *carry, *SERIALS, *out_cols)
 
 
 def _slot_rows(analysed: DataFrame, fields: list[str]) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelyard.operators import changes, visits
+from wheelyard.operators import changes, registers, slots, stats, visits, wheelsets
 from wheelyard.sources.tables import Tables
 
 
@@ -67,3 +67,138 @@ def serial_near_miss(spark: SparkSession, base: str) -> DataFrame:
 
 def serial_typo_candidates(spark: SparkSession, base: str) -> DataFrame:
     return changes.serial_typo_candidates(_t(spark, base).repair_visits)
+
+
+# --- slots, events and replacement reports ----------------------------------
+
+def visit_slots_long(spark: SparkSession, base: str) -> DataFrame:
+    return slots.visit_slots_long(_t(spark, base).repair_visits)
+
+
+def component_events(spark: SparkSession, base: str) -> DataFrame:
+    return slots.component_events(_t(spark, base).repair_visits)
+
+
+def recent_component_events(spark: SparkSession, base: str) -> DataFrame:
+    return slots.recent_component_events(_t(spark, base).repair_visits)
+
+
+def replacement_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return slots.replacement_report(t.repair_visits, t.carriages, t.factories, t.code_dictionary)
+
+
+def latest_visit_components(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return slots.latest_visit_components(t.repair_visits, t.carriages, t.factories,
+                                         t.code_dictionary)
+
+
+def component_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    return slots.component_last_seen(_t(spark, base).repair_visits)
+
+
+def component_moves(spark: SparkSession, base: str) -> DataFrame:
+    return slots.component_moves(_t(spark, base).repair_visits)
+
+
+# --- registers ----------------------------------------------------------------
+
+def carriage_key_values(spark: SparkSession, base: str) -> DataFrame:
+    return registers.carriage_key_values(_t(spark, base).carriages)
+
+
+def carriage_record_card(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.carriage_record_card(t.carriages, t.code_dictionary)
+
+
+def value_lists(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.value_lists(t.carriages, t.code_dictionary)
+
+
+def carriage_edits_latest(spark: SparkSession, base: str) -> DataFrame:
+    return registers.carriage_edits_latest(_t(spark, base).carriage_edits)
+
+
+def carriage_edits_apply(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.carriage_edits_apply(t.carriages, t.carriage_edits)
+
+
+def new_carriages(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.new_carriages(t.repair_visits, t.carriages)
+
+
+def unknown_sites(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.unknown_sites(t.repair_visits, t.factories)
+
+
+def carriage_rank(spark: SparkSession, base: str) -> DataFrame:
+    return registers.carriage_rank(_t(spark, base).carriages)
+
+
+def visit_decode(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.visit_decode(t.repair_visits, t.factories, t.code_dictionary)
+
+
+def site_activity_by_year(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return registers.site_activity_by_year(t.repair_visits, t.factories, t.code_dictionary)
+
+
+def carriage_visit_history(spark: SparkSession, base: str,
+                           carriage: int = 49999999) -> DataFrame:
+    t = _t(spark, base)
+    return registers.carriage_visit_history(t.repair_visits, t.factories, t.code_dictionary,
+                                            carriage)
+
+
+# --- wheel-set lifetimes ------------------------------------------------------
+
+def wheelset_sightings(spark: SparkSession, base: str) -> DataFrame:
+    return wheelsets.wheelset_sightings(_t(spark, base).repair_visits)
+
+
+def wheelset_history(spark: SparkSession, base: str) -> DataFrame:
+    return wheelsets.wheelset_history(_t(spark, base).repair_visits)
+
+
+def wheelset_lifetime(spark: SparkSession, base: str) -> DataFrame:
+    return wheelsets.wheelset_lifetime(_t(spark, base).repair_visits)
+
+
+def wheelset_life_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return wheelsets.wheelset_life_report(t.repair_visits, t.carriages, t.factories,
+                                          t.code_dictionary)
+
+
+def wheelset_life_full(spark: SparkSession, base: str) -> DataFrame:
+    return wheelset_life_report(spark, base)
+
+
+def wheelset_life_final(spark: SparkSession, base: str) -> DataFrame:
+    return wheelsets.wheelset_life_final(wheelset_life_report(spark, base))
+
+
+def wheelsets_due(spark: SparkSession, base: str) -> DataFrame:
+    return wheelsets.wheelsets_due(_t(spark, base).repair_visits)
+
+
+def maker_wear_summary(spark: SparkSession, base: str) -> DataFrame:
+    return wheelsets.maker_wear_summary(_t(spark, base).repair_visits)
+
+
+# --- summaries ------------------------------------------------------------------
+
+def replacements_by_site_year(spark: SparkSession, base: str) -> DataFrame:
+    return stats.replacements_by_site_year(_t(spark, base).repair_visits)
+
+
+def typo_rate_by_site(spark: SparkSession, base: str) -> DataFrame:
+    return stats.typo_rate_by_site(_t(spark, base).repair_visits)
