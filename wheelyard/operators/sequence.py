@@ -78,3 +78,28 @@ def global_rank(df: DataFrame, order_col: str, out: str, buckets: int = 100_000)
     width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
     coarse = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
     return sequence_number(df, [], [F.col(order_col).asc()], out, [coarse], dtype="bigint")
+
+
+def rank_distinct(df: DataFrame, col: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Rank 1..n of the distinct non-null values of ``col`` in ascending order.
+
+    For values with no numeric range to bucket (text), the distinct values
+    are range partitioned and the partition of every value is written to the
+    shared checkpoint folder, so that the local numbering and the partition
+    sizes read the same assignment.  Offsets come from at most ``partitions``
+    partition sizes and are broadcast.
+    """
+    from wheelyard.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    ranged = values.repartitionByRange(n, F.col(col).asc()).withColumn("__seq_part", F.spark_partition_id())
+    fixed = ranged.checkpoint(eager=True)
+    local = fixed.withColumn(_LOCAL, F.row_number().over(
+        Window.partitionBy("__seq_part").orderBy(F.col(col).asc())))
+    sizes = fixed.groupBy("__seq_part").agg(F.count(F.lit(1)).alias(_CNT))
+    before = Window.orderBy("__seq_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__seq_part", F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF))
+    return local.join(F.broadcast(offsets), "__seq_part").select(
+        col, (F.col(_LOCAL) + F.col(_OFF)).cast("bigint").alias(out))

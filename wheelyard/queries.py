@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wheelyard.operators import changes, registers, slots, stats, visits, wheelsets
+from wheelyard.functions import dims
+from wheelyard.session import cut_lineage
+from wheelyard.operators import changes, intake, registers, slots, stats, visits, wheelsets
 from wheelyard.sources.tables import Tables
 
 
@@ -202,3 +204,145 @@ def replacements_by_site_year(spark: SparkSession, base: str) -> DataFrame:
 
 def typo_rate_by_site(spark: SparkSession, base: str) -> DataFrame:
     return stats.typo_rate_by_site(_t(spark, base).repair_visits)
+
+
+# --- sheet intake -----------------------------------------------------------------
+
+def _patterns(t: Tables) -> dict[str, str]:
+    return dims.mapping_patterns(t.mapping_rules)
+
+
+def _load_steps(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The load checks in order, over the delivered sheet rows."""
+    t = _t(spark, base)
+    p = _patterns(t)
+    cells = t.sheet_cells
+    # per-sheet stage results are small; writing them to the checkpoint folder
+    # keeps each later step's plan short and lets a restarted step reuse them
+    asset_ids = cut_lineage(intake.sheet_asset_ids(cells, p))
+    reconciled = cut_lineage(intake.section_reconcile(intake.sheet_sections(cells, p)))
+    headers = intake.intake_headers(reconciled, asset_ids)
+    wide = cut_lineage(intake.widen(headers, intake.sheet_params_with_id(cells, p)))
+    loaded = cut_lineage(intake.already_loaded(wide, t.intake_log))
+    duplicates = cut_lineage(intake.duplicate_intake(wide, loaded))
+    remaining = intake.remaining_intake(wide, loaded, duplicates)
+    return {"cells": cells, "asset_ids": asset_ids, "reconciled": reconciled, "wide": wide,
+            "loaded": loaded, "duplicates": duplicates, "remaining": remaining, "tables": t}
+
+
+def sheet_scan(spark: SparkSession, base: str) -> DataFrame:
+    return intake.sheet_scan(_t(spark, base).sheet_cells)
+
+
+def sheet_asset_ids(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.sheet_asset_ids(t.sheet_cells, _patterns(t))
+
+
+def sheet_sections(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.sheet_sections(t.sheet_cells, _patterns(t))
+
+
+def section_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.section_reconcile(intake.sheet_sections(t.sheet_cells, _patterns(t)))
+
+
+def intake_headers(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    p = _patterns(t)
+    return intake.intake_headers(intake.section_reconcile(intake.sheet_sections(t.sheet_cells, p)),
+                                 intake.sheet_asset_ids(t.sheet_cells, p))
+
+
+def sheet_blocks(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.sheet_blocks(t.sheet_cells, _patterns(t))
+
+
+def wheelset_params(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.wheelset_params(t.sheet_cells, _patterns(t))
+
+
+def beam_params(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.beam_params(t.sheet_cells, _patterns(t))
+
+
+def frame_params(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.frame_params(t.sheet_cells, _patterns(t))
+
+
+def sheet_params(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.sheet_params(t.sheet_cells, _patterns(t))
+
+
+def wide_intake(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.wide_intake(t.sheet_cells, _patterns(t))
+
+
+def label_classify(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.label_classify(t.sheet_cells, _patterns(t))
+
+
+def mapping_check(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.mapping_check(t.mapping_rules, intake.spark_pattern_check(spark))
+
+
+def already_loaded(spark: SparkSession, base: str) -> DataFrame:
+    return _load_steps(spark, base)["loaded"]
+
+
+def duplicate_intake(spark: SparkSession, base: str) -> DataFrame:
+    return _load_steps(spark, base)["duplicates"]
+
+
+def order_number_assign(spark: SparkSession, base: str) -> DataFrame:
+    s = _load_steps(spark, base)
+    return intake.order_number_assign(s["remaining"], s["tables"].intake_log)
+
+
+def _new_visits(spark: SparkSession, base: str) -> tuple[dict, DataFrame]:
+    s = _load_steps(spark, base)
+    t = s["tables"]
+    numbers = intake.order_number_assign(s["remaining"], t.intake_log)
+    return s, intake.new_visits_with_file(s["remaining"], numbers, t.repair_visits)
+
+
+def new_visits(spark: SparkSession, base: str) -> DataFrame:
+    from wheelyard.config import VISIT_COLUMNS
+    _, rows = _new_visits(spark, base)
+    return rows.select(*VISIT_COLUMNS)
+
+
+def new_factories(spark: SparkSession, base: str) -> DataFrame:
+    s = _load_steps(spark, base)
+    return intake.new_factories(s["remaining"], s["tables"].factories)
+
+
+def load_outcome_log(spark: SparkSession, base: str) -> DataFrame:
+    s, rows = _new_visits(spark, base)
+    return intake.load_outcome_log(s["reconciled"], s["asset_ids"], s["loaded"], s["duplicates"], rows)
+
+
+def intake_performed_flags(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.intake_performed_flags(t.intake_log, t.repair_visits)
+
+
+def unperformed_intake(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return intake.unperformed_intake(t.intake_log, t.repair_visits)
+
+
+def sheet_file_status(spark: SparkSession, base: str) -> DataFrame:
+    s = _load_steps(spark, base)
+    return intake.sheet_file_status(s["cells"], s["asset_ids"], s["reconciled"], s["loaded"],
+                                    s["duplicates"])
