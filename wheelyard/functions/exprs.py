@@ -89,34 +89,32 @@ def serial_digits(c: str | Column) -> Column:
 
 
 def near_sql(a: str, b: str) -> str:
-    """SQL boolean text: normalised serial ``b`` looks like a typing error of ``a``.
+    """SQL text of the rule: normalised serial ``b`` looks like a typing error of ``a``.
 
     ``a`` and ``b`` are SQL expressions holding :func:`serial_digits` values
-    (e.g. lambda variables or struct fields).  They are near when they differ
-    and either have equal length with one differing digit or with two
-    differing positions holding swapped digits; or differ in length by one or
-    two with the extra digits all in front, all behind or one on each side;
-    or differ in length by one with one extra inner digit.
+    (column names, lambda variables or struct fields).  They are near when
+    they differ and either have equal length with one differing digit or
+    with two differing positions holding swapped digits; or differ in length
+    by one or two with the extra digits all in front, all behind or one on
+    each side; or differ in length by one with one extra inner digit.
+    Written as SQL text so that a whole per-slot expression reaches the JVM
+    in one call.
     """
     la, lb = f"length({a})", f"length({b})"
-    # longer / shorter of the two
     lg = f"(CASE WHEN {la} >= {lb} THEN {a} ELSE {b} END)"
     sh = f"(CASE WHEN {la} >= {lb} THEN {b} ELSE {a} END)"
     diff_pos = f"filter(sequence(1, {la}), k -> substr({a}, k, 1) != substr({b}, k, 1))"
-    swapped = (
-        f"(size({diff_pos}) = 2 AND "
-        f"array_sort(transform({diff_pos}, k -> substr({a}, k, 1))) = "
-        f"array_sort(transform({diff_pos}, k -> substr({b}, k, 1))))"
-    )
-    same_len = f"(levenshtein({a}, {b}) = 1 OR {swapped})"
+    swapped = (f"(size({diff_pos}) = 2 AND "
+               f"array_sort(transform({diff_pos}, k -> substr({a}, k, 1))) = "
+               f"array_sort(transform({diff_pos}, k -> substr({b}, k, 1))))")
+    # a swap of two digits is two substitutions, so only distance 2 needs the position test
+    lev = f"levenshtein({a}, {b}, 2)"
+    same_len = f"(CASE {lev} WHEN 1 THEN true WHEN 2 THEN {swapped} ELSE false END)"
     dl = f"abs({la} - {lb})"
-    other_len = (
-        f"({dl} <= 2 AND (endswith({lg}, {sh}) OR startswith({lg}, {sh}) "
-        f"OR ({dl} = 2 AND substr({lg}, 2, length({sh})) = {sh}) "
-        f"OR ({dl} = 1 AND levenshtein({lg}, {sh}) = 1)))"
-    )
-    return (f"({a} != {b} AND CASE WHEN {la} = {lb} "
-            f"THEN {same_len} ELSE {other_len} END)")
+    other_len = (f"({dl} <= 2 AND (endswith({lg}, {sh}) OR startswith({lg}, {sh}) "
+                 f"OR ({dl} = 2 AND substr({lg}, 2, length({sh})) = {sh}) "
+                 f"OR ({dl} = 1 AND levenshtein({lg}, {sh}, 1) = 1)))")
+    return f"({a} != {b} AND CASE WHEN {la} = {lb} THEN {same_len} ELSE {other_len} END)"
 
 
 def near(a: str, b: str) -> Column:

@@ -29,8 +29,13 @@ from wheelyard.operators.visits import attach_neighbours, number_visits
 SERIALS = [s.name for s in SLOTS]
 
 
+def _serial_set(group: str) -> Column:
+    """Non-null serials of a group at one visit as a plain array (exact membership)."""
+    return F.array_compact(F.array(*[F.col(s.name) for s in GROUPS[group]]))
+
+
 def _member_set(group: str) -> Column:
-    """Non-null serials of a group at one visit: array<struct<slot, serial, digits, has_digit>>."""
+    """Non-null serials of a group with their digit form: array<struct<slot, serial, digits, has_digit>>."""
     items = [F.struct(F.lit(s.name).alias("slot"), F.col(s.name).alias("serial"),
                       serial_digits(s.name).alias("digits"), has_digit(s.name).alias("has_digit"))
              for s in GROUPS[group]]
@@ -38,67 +43,75 @@ def _member_set(group: str) -> Column:
 
 
 def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Numbered visits with own, predecessor and successor serial sets per group."""
+    """Numbered visits with own, predecessor and successor serial sets per group.
+
+    Per group g: ``p_g`` / ``n_g`` are the plain serial arrays compared with
+    (own serials at the ends), ``pm_g`` / ``nm_g`` the same members with their
+    digit form, and ``prev_mem_g`` / ``next_mem_g`` the real neighbours'
+    members (NULL when there is no such neighbour).
+    """
     base = visits.select("order_number", "carriage_code", "repair_date_iso", *SERIALS, *carry)
     numbered = number_visits(base)
-    sets = [f"set_{g}" for g in GROUPS]
+    sets = [f"set_{g}" for g in GROUPS] + [f"mem_{g}" for g in GROUPS]
     with_sets = numbered.select(
         "order_number", "carriage_code", "visit_no", *carry, *SERIALS,
-        *[_member_set(g).alias(f"set_{g}") for g in GROUPS])
+        *[_serial_set(g).alias(f"set_{g}") for g in GROUPS],
+        *[_member_set(g).alias(f"mem_{g}") for g in GROUPS])
     joined = attach_neighbours(with_sets, ["order_number", *sets])
-    # P: own set on the first visit; N: own set when there is no successor (last visit)
+    first = F.col("visit_no") == 1
+    last = F.col("next_order_number").isNull()
     cols = []
     for g in GROUPS:
-        own = F.col(f"set_{g}")
-        cols.append(F.when(F.col("visit_no") == 1, own)
-                    .otherwise(F.col(f"prev_set_{g}")).alias(f"p_{g}"))
-        cols.append(F.when(F.col("next_order_number").isNull(), own)
-                    .otherwise(F.col(f"next_set_{g}")).alias(f"n_{g}"))
+        for kind, p_name, n_name in (("set", "p", "n"), ("mem", "pm", "nm")):
+            own = F.col(f"{kind}_{g}")
+            cols.append(F.when(first, own).otherwise(F.col(f"prev_{kind}_{g}")).alias(f"{p_name}_{g}"))
+            cols.append(F.when(last, own).otherwise(F.col(f"next_{kind}_{g}")).alias(f"{n_name}_{g}"))
     return joined.select(
         "order_number", "carriage_code", "visit_no", "prev_order_number", "next_order_number",
-        *carry, *SERIALS, *[f"prev_set_{g}" for g in GROUPS], *[f"next_set_{g}" for g in GROUPS],
-        *cols)
-
-
-def _in_set(x: Column, members: Column) -> Column:
-    return F.exists(members, lambda e: e["serial"] == x)
-
-
-def _near_count(x_digits: str, members: str) -> Column:
-    """Number of members with a digit that look like a typing error of the slot serial."""
-    cond = near_sql(f"`{x_digits}`", "e.digits")
-    return F.expr(f"size(filter({members}, e -> e.has_digit AND {cond}))")
+        *carry, *SERIALS, *[f"prev_mem_{g}" for g in GROUPS], *[f"next_mem_{g}" for g in GROUPS],
+        *[f"prev_set_{g}" for g in GROUPS], *[f"next_set_{g}" for g in GROUPS], *cols)
 
 
 def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per visit: visit_no, neighbours, and ``{slot}_action`` / ``{slot}_err`` for all ten slots.
 
-    ``carry`` names further visit columns to keep in the result.
+    ``carry`` names further visit columns to keep in the result.  The per-slot
+    expressions are SQL text so that each reaches the JVM in one call.
     """
     nb = _neighbour_frame(visits, tuple(carry))
-    digits = [serial_digits(s).alias(f"{s}__d") for s in SERIALS]
-    nb = nb.select("*", *digits)
-    out_cols = []
+    nb = nb.select("*", *[serial_digits(s).alias(f"{s}__d") for s in SERIALS])
+    out = []
     for g, slots in GROUPS.items():
-        p, n = f"p_{g}", f"n_{g}"
         raw = {}
         for s in slots:
-            x = F.col(s.name)
-            filled = has_digit(x)
-            pa = F.when(~filled, -1).when(_in_set(x, F.col(p)), 0).otherwise(1)
-            na = F.when(~filled, -1).when(_in_set(x, F.col(n)), 0).otherwise(2)
-            raw[s.name] = pa + na
-            perr = F.when(_in_set(x, F.col(p)), 0).otherwise(_near_count(f"{s.name}__d", p))
-            nerr = F.when(_in_set(x, F.col(n)), 0).otherwise(_near_count(f"{s.name}__d", n))
-            out_cols.append(F.when(~filled, 0).otherwise(perr + nerr).cast("int")
-                            .alias(f"{s.name}_err"))
-        all_three = None
-        for c in raw.values():
-            all_three = (c == 3) if all_three is None else (all_three & (c == 3))
+            x = f"`{s.name}`"
+            filled = f"coalesce({x} rlike '[0-9]', false)"
+            raw[s.name] = (f"(CASE WHEN NOT {filled} THEN -1 WHEN array_contains(p_{g}, {x}) THEN 0 ELSE 1 END"
+                           f" + CASE WHEN NOT {filled} THEN -1 WHEN array_contains(n_{g}, {x}) THEN 0 ELSE 2 END)")
+            near = near_sql(f"`{s.name}__d`", "e.digits")
+            per_dir = [f"(CASE WHEN array_contains({kind}_{g}, {x}) THEN 0 "
+                       f"ELSE size(filter({kind}m_{g}, e -> e.has_digit AND {near})) END)"
+                       for kind in ("p", "n")]
+            out.append(F.expr(f"CAST(CASE WHEN NOT {filled} THEN 0 ELSE {per_dir[0]} + {per_dir[1]} END AS INT)")
+                       .alias(f"{s.name}_err"))
+        all_three = " AND ".join(f"{c} = 3" for c in raw.values())
         for name, c in raw.items():
-            out_cols.append(F.when(all_three, 4).otherwise(c).cast("int").alias(f"{name}_action"))
+            out.append(F.expr(f"CAST(CASE WHEN {all_three} THEN 4 ELSE {c} END AS INT)").alias(f"{name}_action"))
     return nb.select("order_number", "carriage_code", "visit_no", "prev_order_number",
-                     "next_order_number", *carry, *SERIALS, *out_cols)
+                     "next_order_number", *carry, *SERIALS, *out)
+
+
+def analysed_history(visits: DataFrame) -> DataFrame:
+    """The visit history with its analysis written back: every visit column plus
+    visit_no, is_last and ``{slot}_action`` / ``{slot}_err``.
+
+    The analysis runs on the narrow key and serial columns; the wide rows meet
+    it once, on the unique order number.
+    """
+    a = analyse_visits(visits)
+    codes = a.select("order_number", "visit_no", F.col("next_order_number").isNull().alias("is_last"),
+                     *[F.col(f"{s.name}_{f}") for s in SLOTS for f in ("action", "err")])
+    return visits.join(codes, "order_number")
 
 
 def _slot_rows(analysed: DataFrame, fields: list[str]) -> Column:
@@ -139,15 +152,15 @@ def serial_typo_candidates(visits: DataFrame) -> DataFrame:
                 F.lit(s.name).alias("slot"), F.col(s.name).alias("serial"),
                 serial_digits(s.name).alias("digits"),
                 F.col(f"{prefix}order_number").alias("neighbour_order_number"),
-                F.col(f"{prefix}set_{s.group}").alias("members"),
+                F.col(f"{prefix}mem_{s.group}").alias("members"),
+                F.col(f"{prefix}set_{s.group}").alias("serials"),
                 F.lit(direction).alias("direction")))
     long = nb.select("order_number", F.inline(F.array(*per_slot)))
     long = long.where(F.col("neighbour_order_number").isNotNull() & has_digit("serial")
-                      & ~_in_set(F.col("serial"), F.col("members")))
-    cond = near_sql("digits", "e.digits")
+                      & ~F.array_contains(F.col("serials"), F.col("serial")))
     cands = long.select(
         "order_number", "slot", "serial", "neighbour_order_number", "direction",
-        F.expr(f"filter(members, e -> e.has_digit AND {cond})").alias("hits"))
+        F.expr(f"filter(members, e -> e.has_digit AND {near_sql('digits', 'e.digits')})").alias("hits"))
     return cands.select(
         "order_number", "slot", "serial", "neighbour_order_number",
         F.explode("hits").alias("h"), "direction").select(

@@ -161,16 +161,16 @@ def site_activity_by_year(visits: DataFrame, factories: DataFrame,
 
 
 def carriage_visit_history(visits: DataFrame, factories: DataFrame, code_dictionary: DataFrame,
-                           carriage: int, analysed: DataFrame | None = None) -> DataFrame:
+                           carriage: int) -> DataFrame:
     """Complete visit history of one carriage with numbers, names, change codes and scores.
 
     Codes depend only on the carriage's own visits, so the history is filtered
-    to that carriage before the analysis runs.
+    to that carriage before the analysis runs (the filter reaches the scan).
     """
     from wheelyard.operators.changes import analyse_visits
     from wheelyard.config import SLOTS
     mine = visits.where(F.col("carriage_code") == F.lit(carriage))
-    a = analysed if analysed is not None else analyse_visits(mine)
+    a = analyse_visits(mine)
     decoded = decode_visits(mine.select("order_number", "repair_date_iso", "repair_type", "factory"),
                             factories, code_dictionary)
     rows = a.select("order_number", "visit_no", F.inline(F.array(*[

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from wheelyard.config import SLOTS
 from wheelyard.functions.exprs import has_digit, lead_int
-from wheelyard.operators.changes import analyse_visits
-from wheelyard.operators.slots import _analysed_slots, _events
+from wheelyard.operators.slots import _events, analysed_slots
 
 
-def replacements_by_site_year(visits: DataFrame) -> DataFrame:
-    """Installations and removals per repair site, year and component group."""
-    ev = _events(_analysed_slots(visits)).where(F.col("repair_date_iso").isNotNull())
+def replacements_by_site_year(history: DataFrame) -> DataFrame:
+    """Installations and removals per repair site, year and component group (analysed history)."""
+    ev = _events(analysed_slots(history)).where(F.col("repair_date_iso").isNotNull())
     agg = ev.groupBy(lead_int("factory").alias("site_code"),
                      F.year("repair_date_iso").alias("year"), "group").agg(
         F.sum(F.when(F.col("event") == 1, 1).otherwise(0)).cast("bigint").alias("installed"),
@@ -21,10 +20,9 @@ def replacements_by_site_year(visits: DataFrame) -> DataFrame:
     return agg
 
 
-def typo_rate_by_site(visits: DataFrame, analysed: DataFrame | None = None) -> DataFrame:
+def typo_rate_by_site(history: DataFrame) -> DataFrame:
     """Share of filled slots per site whose serial looks mistyped against neighbouring visits."""
-    a = analysed if analysed is not None else analyse_visits(visits, carry=("factory",))
-    slots = a.select(lead_int("factory").alias("site_code"), F.inline(F.array(*[
+    slots = history.select(lead_int("factory").alias("site_code"), F.inline(F.array(*[
         F.struct(has_digit(s.name).alias("filled"), F.col(f"{s.name}_err").alias("err"))
         for s in SLOTS])))
     agg = slots.where(F.col("filled")).groupBy("site_code").agg(

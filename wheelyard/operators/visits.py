@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheelyard import config
@@ -39,18 +39,36 @@ def visit_numbers(visits: DataFrame) -> DataFrame:
 
 def attach_neighbours(numbered: DataFrame, cols: list[str] | None = None,
                       prefix_prev: str = "prev_", prefix_next: str = "next_") -> DataFrame:
-    """Join each numbered visit to its predecessor and successor of the same carriage.
+    """Each numbered visit with columns of its predecessor and successor of the same carriage.
 
     ``cols`` are copied from the neighbours with the given prefixes
-    (default: ``order_number``).  Missing neighbours give NULLs.
+    (default: ``order_number``); missing neighbours give NULLs.
+
+    One pass: every visit emits itself at (carriage, visit_no) and a copy of
+    ``cols`` at visit_no + 1 (as predecessor) and visit_no - 1 (as
+    successor); one aggregation on the unique key (groups of at most three
+    rows) puts them together.  The numbered input is computed once and no
+    carriage gathers in one task.
     """
     cols = cols or ["order_number"]
-    key = ["carriage_code", "visit_no"]
-    prev = numbered.select("carriage_code", (F.col("visit_no") + 1).alias("visit_no"),
-                           *[F.col(c).alias(prefix_prev + c) for c in cols])
-    nxt = numbered.select("carriage_code", (F.col("visit_no") - 1).alias("visit_no"),
-                          *[F.col(c).alias(prefix_next + c) for c in cols])
-    return numbered.join(prev, key, "left").join(nxt, key, "left")
+    me = F.struct(*[F.col(c) for c in numbered.columns])
+    payload = F.struct(*[F.col(c) for c in cols])
+    none_me = F.lit(None).cast(numbered.select(me.alias("m")).schema["m"].dataType)
+    none_p = F.lit(None).cast(numbered.select(payload.alias("p")).schema["p"].dataType)
+    copies = numbered.select("carriage_code", F.inline(F.array(
+        F.struct(F.lit(0).alias("role"), F.col("visit_no").alias("at"), me.alias("me"), none_p.alias("p")),
+        F.struct(F.lit(1).alias("role"), (F.col("visit_no") + 1).alias("at"), none_me.alias("me"),
+                 payload.alias("p")),
+        F.struct(F.lit(2).alias("role"), (F.col("visit_no") - 1).alias("at"), none_me.alias("me"),
+                 payload.alias("p")))))
+    grouped = copies.groupBy("carriage_code", "at").agg(
+        F.first("me", ignorenulls=True).alias("me"),
+        F.first(F.when(F.col("role") == 1, F.col("p")), ignorenulls=True).alias("pv"),
+        F.first(F.when(F.col("role") == 2, F.col("p")), ignorenulls=True).alias("nx"))
+    out = grouped.where(F.col("me").isNotNull())
+    return out.select(*[F.col("me")[c].alias(c) for c in numbered.columns],
+                      *[F.col("pv")[c].alias(prefix_prev + c) for c in cols],
+                      *[F.col("nx")[c].alias(prefix_next + c) for c in cols])
 
 
 def visit_neighbours(visits: DataFrame) -> DataFrame:

@@ -18,6 +18,20 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _analysed(t: Tables) -> DataFrame:
+    """Visit history with change codes and scores, materialised once in the checkpoint folder.
+
+    This is the table the analysis job writes back; reports read it instead
+    of re-running the neighbour analysis in each branch of their plans.
+    """
+    return cut_lineage(changes.analysed_history(t.repair_visits))
+
+
+def _wheelset_history(t: Tables) -> DataFrame:
+    """Wheel-set history, materialised once for the lifetime reports that read it several times."""
+    return cut_lineage(wheelsets.wheelset_history(t.repair_visits))
+
+
 # --- visit history ----------------------------------------------------------
 
 def visit_numbers(spark: SparkSession, base: str) -> DataFrame:
@@ -78,16 +92,16 @@ def visit_slots_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def component_events(spark: SparkSession, base: str) -> DataFrame:
-    return slots.component_events(_t(spark, base).repair_visits)
+    return slots.component_events(_analysed(_t(spark, base)))
 
 
 def recent_component_events(spark: SparkSession, base: str) -> DataFrame:
-    return slots.recent_component_events(_t(spark, base).repair_visits)
+    return slots.recent_component_events(_analysed(_t(spark, base)))
 
 
 def replacement_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return slots.replacement_report(t.repair_visits, t.carriages, t.factories, t.code_dictionary)
+    return slots.replacement_report(_analysed(t), t.carriages, t.factories, t.code_dictionary)
 
 
 def latest_visit_components(spark: SparkSession, base: str) -> DataFrame:
@@ -171,12 +185,12 @@ def wheelset_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wheelset_lifetime(spark: SparkSession, base: str) -> DataFrame:
-    return wheelsets.wheelset_lifetime(_t(spark, base).repair_visits)
+    return wheelsets.wheelset_lifetime(_wheelset_history(_t(spark, base)))
 
 
 def wheelset_life_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return wheelsets.wheelset_life_report(t.repair_visits, t.carriages, t.factories,
+    return wheelsets.wheelset_life_report(_wheelset_history(t), t.carriages, t.factories,
                                           t.code_dictionary)
 
 
@@ -189,21 +203,21 @@ def wheelset_life_final(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wheelsets_due(spark: SparkSession, base: str) -> DataFrame:
-    return wheelsets.wheelsets_due(_t(spark, base).repair_visits)
+    return wheelsets.wheelsets_due(_wheelset_history(_t(spark, base)))
 
 
 def maker_wear_summary(spark: SparkSession, base: str) -> DataFrame:
-    return wheelsets.maker_wear_summary(_t(spark, base).repair_visits)
+    return wheelsets.maker_wear_summary(_wheelset_history(_t(spark, base)))
 
 
 # --- summaries ------------------------------------------------------------------
 
 def replacements_by_site_year(spark: SparkSession, base: str) -> DataFrame:
-    return stats.replacements_by_site_year(_t(spark, base).repair_visits)
+    return stats.replacements_by_site_year(_analysed(_t(spark, base)))
 
 
 def typo_rate_by_site(spark: SparkSession, base: str) -> DataFrame:
-    return stats.typo_rate_by_site(_t(spark, base).repair_visits)
+    return stats.typo_rate_by_site(changes.analysed_history(_t(spark, base).repair_visits))
 
 
 # --- sheet intake -----------------------------------------------------------------
