@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wheelyard.functions import dims
 from wheelyard.session import cut_lineage
-from wheelyard.operators import changes, intake, registers, slots, stats, visits, wheelsets
+from wheelyard.operators import changes, intake, registers, reports, slots, stats, visits, wheelsets
 from wheelyard.sources.tables import Tables
 
 
@@ -360,3 +360,61 @@ def sheet_file_status(spark: SparkSession, base: str) -> DataFrame:
     s = _load_steps(spark, base)
     return intake.sheet_file_status(s["cells"], s["asset_ids"], s["reconciled"], s["loaded"],
                                     s["duplicates"])
+
+
+# --- jobs -----------------------------------------------------------------------------
+
+ANALYSIS_SINCE = "2025-01-01 00:00:00"
+
+
+def visit_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Visit history with change codes and near-miss scores written back (the analysis job)."""
+    from wheelyard.plans.analysis import visit_analysis as run
+    return run(_t(spark, base).repair_visits)
+
+
+def incremental_visit_analysis(spark: SparkSession, base: str, since: str = ANALYSIS_SINCE) -> DataFrame:
+    """Analysis as of ``since`` refreshed for carriages with visits loaded later.
+
+    Only carriages that received such visits are re-analysed; the result
+    equals a full analysis of all visits.
+    """
+    import datetime as dt
+    from wheelyard.plans.analysis import incremental_check
+    when = dt.datetime.fromisoformat(since)
+    return incremental_check(_t(spark, base).repair_visits, when)
+
+
+def visit_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return reports.visit_report(_analysed(t), t.carriages, t.factories, t.code_dictionary)
+
+
+def sheet_intake_load(spark: SparkSession, base: str) -> DataFrame:
+    """Visit history after loading the delivered sheets, renumbered (the load job's main output)."""
+    from wheelyard.plans.load import load_sheets
+    import datetime as dt
+    t = _t(spark, base)
+    result = load_sheets(t.sheet_cells, t.mapping_rules, t.intake_log, t.repair_visits, t.factories,
+                         loaded_at=dt.datetime(2025, 7, 1))
+    return result.history
+
+
+def report_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the five reports sorted into a new folder under the checkpoint folder; list them.
+
+    Returns (report, path, rows) read back from the written files.
+    """
+    import os
+    import uuid
+    from functools import reduce
+    from pyspark.sql import functions as F
+    from wheelyard.plans.export import export_reports, five_reports
+    from wheelyard.session import ensure_checkpoint_dir
+    t = _t(spark, base)
+    out = os.path.join(ensure_checkpoint_dir(spark), f"reports-{uuid.uuid4().hex}")
+    written = export_reports(five_reports(t.repair_visits, t.carriages, t.factories, t.code_dictionary), out)
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
+             for name, path in written.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
