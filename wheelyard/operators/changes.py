@@ -29,57 +29,66 @@ from wheelyard.operators.visits import attach_neighbours, number_visits
 SERIALS = [s.name for s in SLOTS]
 
 
-def _serial_set(group: str) -> Column:
-    """Non-null serials of a group at one visit as a plain array (exact membership)."""
-    return F.array_compact(F.array(*[F.col(s.name) for s in GROUPS[group]]))
+def _members(group: str, digits: bool) -> Column:
+    """Non-null serials of a group at one visit as array<struct<slot, serial[, digits, has_digit]>>."""
+    items = []
+    for s in GROUPS[group]:
+        parts = [F.lit(s.name).alias("slot"), F.col(s.name).alias("serial")]
+        if digits:
+            parts += [serial_digits(s.name).alias("digits"), has_digit(s.name).alias("has_digit")]
+        items.append(F.struct(*parts))
+    return F.filter(F.array(*items), lambda e: e["serial"].isNotNull())
 
 
-def _member_set(group: str) -> Column:
-    """Non-null serials of a group with their digit form: array<struct<slot, serial, digits, has_digit>>."""
-    items = [F.struct(F.lit(s.name).alias("slot"), F.col(s.name).alias("serial"),
-                      serial_digits(s.name).alias("digits"), has_digit(s.name).alias("has_digit"))
-             for s in GROUPS[group]]
-    return F.filter(F.array(*items), lambda e: e["serial"].isNotNull())
+def _plain(members: str) -> Column:
+    """Serial strings of a member array (for exact membership with array_contains)."""
+    return F.expr(f"transform({members}, e -> e.serial)")
 
 
-def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = (), digits: bool = True) -> DataFrame:
     """Numbered visits with own, predecessor and successor serial sets per group.
 
     Per group g: ``p_g`` / ``n_g`` are the plain serial arrays compared with
-    (own serials at the ends), ``pm_g`` / ``nm_g`` the same members with their
-    digit form, and ``prev_mem_g`` / ``next_mem_g`` the real neighbours'
-    members (NULL when there is no such neighbour).
+    (own serials at the ends) and ``pm_g`` / ``nm_g`` the members themselves;
+    ``prev_mem_g`` / ``next_mem_g`` are the real neighbours' members (NULL
+    when there is no such neighbour).  With ``digits`` the members carry
+    their digit form, computed once per visit before the neighbour shuffle;
+    change codes alone do without it.
     """
     base = visits.select("order_number", "carriage_code", "repair_date_iso", *SERIALS, *carry)
     numbered = number_visits(base)
-    sets = [f"set_{g}" for g in GROUPS] + [f"mem_{g}" for g in GROUPS]
+    mems = [f"mem_{g}" for g in GROUPS]
     with_sets = numbered.select(
         "order_number", "carriage_code", "visit_no", *carry, *SERIALS,
-        *[_serial_set(g).alias(f"set_{g}") for g in GROUPS],
-        *[_member_set(g).alias(f"mem_{g}") for g in GROUPS])
-    joined = attach_neighbours(with_sets, ["order_number", *sets])
+        *[_members(g, digits).alias(f"mem_{g}") for g in GROUPS])
+    joined = attach_neighbours(with_sets, ["order_number", *mems])
     first = F.col("visit_no") == 1
     last = F.col("next_order_number").isNull()
-    cols = []
+    ends = []
     for g in GROUPS:
-        for kind, p_name, n_name in (("set", "p", "n"), ("mem", "pm", "nm")):
-            own = F.col(f"{kind}_{g}")
-            cols.append(F.when(first, own).otherwise(F.col(f"prev_{kind}_{g}")).alias(f"{p_name}_{g}"))
-            cols.append(F.when(last, own).otherwise(F.col(f"next_{kind}_{g}")).alias(f"{n_name}_{g}"))
-    return joined.select(
+        own = F.col(f"mem_{g}")
+        ends.append(F.when(first, own).otherwise(F.col(f"prev_mem_{g}")).alias(f"pm_{g}"))
+        ends.append(F.when(last, own).otherwise(F.col(f"next_mem_{g}")).alias(f"nm_{g}"))
+    framed = joined.select(
         "order_number", "carriage_code", "visit_no", "prev_order_number", "next_order_number",
-        *carry, *SERIALS, *[f"prev_mem_{g}" for g in GROUPS], *[f"next_mem_{g}" for g in GROUPS],
-        *[f"prev_set_{g}" for g in GROUPS], *[f"next_set_{g}" for g in GROUPS], *cols)
+        *carry, *SERIALS, *[f"prev_mem_{g}" for g in GROUPS], *[f"next_mem_{g}" for g in GROUPS], *ends)
+    cols = []
+    for g in GROUPS:
+        cols += [_plain(f"pm_{g}").alias(f"p_{g}"), _plain(f"nm_{g}").alias(f"n_{g}"),
+                 _plain(f"prev_mem_{g}").alias(f"prev_set_{g}"), _plain(f"next_mem_{g}").alias(f"next_set_{g}")]
+    return framed.select("*", *cols)
 
 
-def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per visit: visit_no, neighbours, and ``{slot}_action`` / ``{slot}_err`` for all ten slots.
+def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool = True) -> DataFrame:
+    """Per visit: visit_no, neighbours, and ``{slot}_action`` (and ``{slot}_err``) for all ten slots.
 
-    ``carry`` names further visit columns to keep in the result.  The per-slot
-    expressions are SQL text so that each reaches the JVM in one call.
+    ``carry`` names further visit columns to keep in the result; without
+    ``scores`` only change codes are computed.  The per-slot expressions are
+    SQL text so that each reaches the JVM in one call.
     """
-    nb = _neighbour_frame(visits, tuple(carry))
-    nb = nb.select("*", *[serial_digits(s).alias(f"{s}__d") for s in SERIALS])
+    nb = _neighbour_frame(visits, tuple(carry), digits=scores)
+    if scores:
+        nb = nb.select("*", *[serial_digits(s).alias(f"{s}__d") for s in SERIALS])
     out = []
     for g, slots in GROUPS.items():
         raw = {}
@@ -92,8 +101,9 @@ def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
             per_dir = [f"(CASE WHEN array_contains({kind}_{g}, {x}) THEN 0 "
                        f"ELSE size(filter({kind}m_{g}, e -> e.has_digit AND {near})) END)"
                        for kind in ("p", "n")]
-            out.append(F.expr(f"CAST(CASE WHEN NOT {filled} THEN 0 ELSE {per_dir[0]} + {per_dir[1]} END AS INT)")
-                       .alias(f"{s.name}_err"))
+            if scores:
+                out.append(F.expr(f"CAST(CASE WHEN NOT {filled} THEN 0 ELSE {per_dir[0]} + {per_dir[1]} END AS INT)")
+                           .alias(f"{s.name}_err"))
         all_three = " AND ".join(f"{c} = 3" for c in raw.values())
         for name, c in raw.items():
             out.append(F.expr(f"CAST(CASE WHEN {all_three} THEN 4 ELSE {c} END AS INT)").alias(f"{name}_action"))
@@ -127,7 +137,7 @@ def _slot_rows(analysed: DataFrame, fields: list[str]) -> Column:
 
 def component_changes(visits: DataFrame, analysed: DataFrame | None = None) -> DataFrame:
     """One row per visit and slot with its change code."""
-    a = analysed if analysed is not None else analyse_visits(visits)
+    a = analysed if analysed is not None else analyse_visits(visits, scores=False)
     return a.select("order_number", "carriage_code", "visit_no", _slot_rows(a, ["action"]))
 
 
@@ -142,26 +152,27 @@ def serial_typo_candidates(visits: DataFrame) -> DataFrame:
 
     Only real neighbours take part (the first visit has no 'prev' rows, the
     last no 'next' rows).  A slot whose serial is found exactly in the
-    neighbour's group gives no row for that direction.
+    neighbour's group gives no row for that direction.  Hit lists are built
+    per slot in the wide row; only the (usually empty) hits are exploded.
     """
     nb = _neighbour_frame(visits)
+    nb = nb.select("*", *[serial_digits(s).alias(f"{s}__d") for s in SERIALS])
     per_slot = []
     for s in SLOTS:
+        x = f"`{s.name}`"
+        near = near_sql(f"`{s.name}__d`", "e.digits")
         for direction, prefix in (("prev", "prev_"), ("next", "next_")):
+            members = f"{prefix}mem_{s.group}"
+            hits = F.expr(
+                f"CASE WHEN {prefix}order_number IS NOT NULL AND coalesce({x} rlike '[0-9]', false) "
+                f"AND NOT array_contains({prefix}set_{s.group}, {x}) "
+                f"THEN filter({members}, e -> e.has_digit AND {near}) END")
             per_slot.append(F.struct(
                 F.lit(s.name).alias("slot"), F.col(s.name).alias("serial"),
-                serial_digits(s.name).alias("digits"),
                 F.col(f"{prefix}order_number").alias("neighbour_order_number"),
-                F.col(f"{prefix}mem_{s.group}").alias("members"),
-                F.col(f"{prefix}set_{s.group}").alias("serials"),
-                F.lit(direction).alias("direction")))
-    long = nb.select("order_number", F.inline(F.array(*per_slot)))
-    long = long.where(F.col("neighbour_order_number").isNotNull() & has_digit("serial")
-                      & ~F.array_contains(F.col("serials"), F.col("serial")))
-    cands = long.select(
-        "order_number", "slot", "serial", "neighbour_order_number", "direction",
-        F.expr(f"filter(members, e -> e.has_digit AND {near_sql('digits', 'e.digits')})").alias("hits"))
-    return cands.select(
+                F.lit(direction).alias("direction"), hits.alias("hits")))
+    long = nb.select("order_number", F.inline(F.array(*per_slot))).where(F.size("hits") > 0)
+    return long.select(
         "order_number", "slot", "serial", "neighbour_order_number",
         F.explode("hits").alias("h"), "direction").select(
         "order_number", "slot", "serial", "neighbour_order_number",
