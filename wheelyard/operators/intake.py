@@ -436,10 +436,10 @@ def _visit_columns() -> list[Column]:
             cols += [F.col(f"axis_number{nn}").alias(f"axis{nn}"),
                      F.col(f"axis_year{nn}").alias(f"axis_year{nn}"),
                      F.col(f"axis_manufacturer{nn}").alias(f"axis_manufacturer{nn}"),
-                     lead_int(f"right_wheel_rim{nn}").cast("int").alias(f"r_rim{nn}"),
-                     lead_int(f"left_wheel_rim{nn}").cast("int").alias(f"l_rim{nn}"),
-                     lead_int(f"right_wheel_ridge{nn}").cast("int").alias(f"r_ridge{nn}"),
-                     lead_int(f"left_wheel_ridge{nn}").cast("int").alias(f"l_ridge{nn}")]
+                     lead_int(f"right_wheel_rim{nn}").try_cast("int").alias(f"r_rim{nn}"),
+                     lead_int(f"left_wheel_rim{nn}").try_cast("int").alias(f"l_rim{nn}"),
+                     lead_int(f"right_wheel_ridge{nn}").try_cast("int").alias(f"r_ridge{nn}"),
+                     lead_int(f"left_wheel_ridge{nn}").try_cast("int").alias(f"l_ridge{nn}")]
     for t in ("1", "2"):
         cols += [F.col(f"right_frame{t}_number").alias(f"r_frame{t}"),
                  F.col(f"right_frame{t}_year").alias(f"r_frame{t}_year"),

@@ -100,7 +100,7 @@ def carriage_edits_apply(carriages: DataFrame, edits: DataFrame) -> DataFrame:
         e = F.col(f"__e_{f}")
         new = F.when(blank(e["v"]), F.lit(None).cast("string")).otherwise(e["v"])
         if f == "is_ignored":
-            new = lead_int(new).cast("int")
+            new = lead_int(new).try_cast("int")
         cols.append(F.when(e.isNotNull(), new).otherwise(F.col(f)).cast(
             "int" if f == "is_ignored" else "string").alias(f))
     return joined.select(*cols)
