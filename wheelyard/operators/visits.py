@@ -47,8 +47,9 @@ def attach_neighbours(numbered: DataFrame, cols: list[str] | None = None,
     One pass: every visit emits itself at (carriage, visit_no) and a copy of
     ``cols`` at visit_no + 1 (as predecessor) and visit_no - 1 (as
     successor); one aggregation on the unique key (groups of at most three
-    rows) puts them together.  The numbered input is computed once and no
-    carriage gathers in one task.
+    rows) puts them together: a window over that key, one shuffle and one
+    sort.  The numbered input is computed once and no carriage gathers in one
+    task.
     """
     cols = cols or ["order_number"]
     me = F.struct(*[F.col(c) for c in numbered.columns])
@@ -61,11 +62,12 @@ def attach_neighbours(numbered: DataFrame, cols: list[str] | None = None,
                  payload.alias("p")),
         F.struct(F.lit(2).alias("role"), (F.col("visit_no") - 1).alias("at"), none_me.alias("me"),
                  payload.alias("p")))))
-    grouped = copies.groupBy("carriage_code", "at").agg(
-        F.first("me", ignorenulls=True).alias("me"),
-        F.first(F.when(F.col("role") == 1, F.col("p")), ignorenulls=True).alias("pv"),
-        F.first(F.when(F.col("role") == 2, F.col("p")), ignorenulls=True).alias("nx"))
-    out = grouped.where(F.col("me").isNotNull())
+    key = Window.partitionBy("carriage_code", "at")
+    out = (copies
+           .select("role", "me",
+                   F.first(F.when(F.col("role") == 1, F.col("p")), ignorenulls=True).over(key).alias("pv"),
+                   F.first(F.when(F.col("role") == 2, F.col("p")), ignorenulls=True).over(key).alias("nx"))
+           .where(F.col("role") == 0))
     return out.select(*[F.col("me")[c].alias(c) for c in numbered.columns],
                       *[F.col("pv")[c].alias(prefix_prev + c) for c in cols],
                       *[F.col("nx")[c].alias(prefix_next + c) for c in cols])
