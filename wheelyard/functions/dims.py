@@ -22,6 +22,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(df) if n <= max_rows else df
 
 
+def shown_carriages(carriages: DataFrame, *cols: str) -> DataFrame:
+    """Register rows of carriages shown in reports (``is_ignored`` = 0) with ``cols``.
+
+    Joined to visit-level data on carriage_code, where one carriage may hold
+    a large share of the rows: broadcast when the register is small enough
+    (checked), else left to a shuffle join whose skewed partitions AQE splits.
+    """
+    shown = carriages.where(F.col("is_ignored") == 0).select("carriage_code", *cols)
+    return bounded_broadcast(shown)
+
+
 def repair_type_names(code_dictionary: DataFrame) -> DataFrame:
     """(type_code bigint, repair_type_name) from the 'repair_type' block.
 
