@@ -132,59 +132,64 @@ def sheet_sections(cells: DataFrame, patterns: dict[str, str]) -> DataFrame:
             aggs.append(F.collect_list(F.when(inside & F.col(f"is_{kind}"), F.struct(F.col("c").alias("v"))))
                         .alias(f"{kind}{s}"))
     per_file = marked.groupBy("source_file").agg(*aggs)
-    out = None
-    for s in (1, 2):
-        combos = (per_file
-                  .select("source_file", "first_rows", f"site{s}", f"date{s}",
-                          F.explode(f"type{s}").alias("t"))
-                  .select("source_file", "first_rows", f"date{s}", "t", F.explode(f"site{s}").alias("st"))
-                  .select("source_file", "first_rows", "t", "st", F.explode_outer(f"date{s}").alias("dt"))
-                  .select("t", "st", "dt", "source_file", F.explode("first_rows").alias("r1")))
-        type_c, site_c = F.col("t.v"), F.col("st.v")
-        part = combos.select(
-            "source_file", F.lit(s).alias("section"),
-            _strip_code(type_c).alias("repair_type"),
-            F.substring(F.concat(F.lit("00"), F.regexp_substr(type_c, F.lit("[0-9]+"))), -2, 2)
-            .alias("repair_type_id"),
-            F.col("dt.v").alias("repair_date"),
-            _strip_code(site_c).alias("factory_name"),
-            paren_code(site_c).alias("factory_id"),
-            F.col("r1.v").alias("inquiry_date"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    both = per_file.select("source_file", "first_rows", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("section"), F.col(f"type{s}").alias("types"),
+                 F.col(f"site{s}").alias("sites"), F.col(f"date{s}").alias("dates")) for s in (1, 2)])))
+    combos = (both.select("source_file", "section", "first_rows", "sites", "dates", F.explode("types").alias("t"))
+              .select("source_file", "section", "first_rows", "dates", "t", F.explode("sites").alias("st"))
+              .select("source_file", "section", "first_rows", "t", "st", F.explode_outer("dates").alias("dt"))
+              .select("source_file", "section", "t", "st", "dt", F.explode("first_rows").alias("r1")))
+    type_c, site_c = F.col("t.v"), F.col("st.v")
+    return combos.select(
+        "source_file", "section",
+        _strip_code(type_c).alias("repair_type"),
+        F.substring(F.concat(F.lit("00"), F.regexp_substr(type_c, F.lit("[0-9]+"))), -2, 2)
+        .alias("repair_type_id"),
+        F.col("dt.v").alias("repair_date"),
+        _strip_code(site_c).alias("factory_name"),
+        paren_code(site_c).alias("factory_id"),
+        F.col("r1.v").alias("inquiry_date"))
 
 
 SECTION_COLUMNS = ("source_file", "repair_type", "repair_type_id", "repair_date", "factory_name",
                    "factory_id", "inquiry_date")
 
 
+def _int_sql(x: str) -> str:
+    """SQL text of the leading-integer rule (see ``lead_int``) for use inside lambdas."""
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE coalesce(try_cast(regexp_extract({x}, "
+            f"'^\\s*([+-]?[0-9]+)', 1) AS BIGINT), 0) END")
+
+
 def section_reconcile(sections: DataFrame) -> DataFrame:
-    """Accepted header rows of sheets whose sections agree (or are confirmed later), and rejected files."""
-    s1 = sections.where(F.col("section") == 1).select(*SECTION_COLUMNS)
-    s2 = sections.where(F.col("section") == 2).select(*SECTION_COLUMNS)
-    agree = (s1.alias("x").join(s2.alias("y"),
-                                (F.col("x.source_file") == F.col("y.source_file"))
-                                & (F.col("x.repair_date") == F.col("y.repair_date"))
-                                & (lead_int(F.col("x.factory_id")) == lead_int(F.col("y.factory_id"))))
-             .select(F.col("x.source_file").alias("source_file")))
-    later = s2.where(lead_int("repair_type_id") == 5).select("source_file")
-    kept = agree.unionByName(later).distinct()
-    files = sections.select("source_file").distinct()
-    rejected = files.join(kept, "source_file", "left_anti")
-
-    s1k = s1.join(kept, "source_file", "left_semi")
-    plain = s1k.where(lead_int("repair_type_id").isNotNull() & ~lead_int("repair_type_id").isin(0, 5))
-    confirmed = (s2.where(lead_int("repair_type_id") == 5).alias("y")
-                 .join(s1.where(F.col("repair_date").isNull()).alias("x"), "source_file")
-                 .select("source_file", F.col("y.repair_type").alias("repair_type"),
-                         F.col("y.repair_type_id").alias("repair_type_id"),
-                         F.col("y.repair_date").alias("repair_date"),
-                         F.col("x.factory_name").alias("factory_name"),
-                         F.col("x.factory_id").alias("factory_id"),
-                         F.col("x.inquiry_date").alias("inquiry_date")))
-    accepted = plain.unionByName(confirmed).select(F.lit("accepted").alias("status"), *SECTION_COLUMNS)
+    """Accepted header rows of sheets whose sections agree (or are confirmed later), and rejected files.
+
+    A sheet has a handful of section rows; they are gathered per file and the
+    rules run as array expressions, so the sections are read once.
+    """
+    row = F.struct("section", *SECTION_COLUMNS[1:])
+    per_file = sections.groupBy("source_file").agg(F.collect_list(row).alias("rows"))
+    s1 = "filter(rows, r -> r.section = 1)"
+    s2 = "filter(rows, r -> r.section = 2)"
+    # NULL never matches: every comparison is made two-valued before exists()
+    agree = (f"exists({s1}, x -> exists({s2}, y -> coalesce(x.repair_date = y.repair_date "
+             f"AND {_int_sql('x.factory_id')} = {_int_sql('y.factory_id')}, false)))")
+    later = f"exists({s2}, y -> coalesce({_int_sql('y.repair_type_id')} = 5, false))"
+    fields = ", ".join(f"'{c}', x.{c}" for c in SECTION_COLUMNS[1:])
+    plain = (f"transform(filter({s1}, x -> coalesce({_int_sql('x.repair_type_id')} NOT IN (0, 5), false)), "
+             f"x -> named_struct({fields}))")
+    confirmed = (f"flatten(transform(filter({s2}, y -> coalesce({_int_sql('y.repair_type_id')} = 5, false)), "
+                 f"y -> transform(filter({s1}, x -> x.repair_date IS NULL), x -> named_struct("
+                 f"'repair_type', y.repair_type, 'repair_type_id', y.repair_type_id, "
+                 f"'repair_date', y.repair_date, 'factory_name', x.factory_name, "
+                 f"'factory_id', x.factory_id, 'inquiry_date', x.inquiry_date))))")
+    judged = per_file.select("source_file", F.expr(f"({agree}) OR ({later})").alias("kept"),
+                             F.expr(f"concat({plain}, {confirmed})").alias("accepted"))
+    accepted = judged.where("kept").select("source_file", F.explode("accepted").alias("a")).select(
+        F.lit("accepted").alias("status"), "source_file", *[F.col(f"a.{c}").alias(c) for c in SECTION_COLUMNS[1:]])
     nulls = [F.lit(None).cast("string").alias(c) for c in SECTION_COLUMNS[1:]]
-    return accepted.unionByName(rejected.select(F.lit("rejected").alias("status"), "source_file", *nulls))
+    rejected = judged.where(~F.col("kept")).select(F.lit("rejected").alias("status"), "source_file", *nulls)
+    return accepted.unionByName(rejected)
 
 
 def intake_headers(reconciled: DataFrame, asset_ids: DataFrame) -> DataFrame:
