@@ -28,8 +28,12 @@ def _analysed(t: Tables) -> DataFrame:
 
 
 def _wheelset_history(t: Tables) -> DataFrame:
-    """Wheel-set history, materialised once for the lifetime reports that read it several times."""
-    return cut_lineage(wheelsets.wheelset_history(t.repair_visits))
+    """Wheel-set history, materialised once for the lifetime reports that read it several times.
+
+    The sightings are written first: the history reads them in five places.
+    """
+    sightings = cut_lineage(wheelsets.wheelset_sightings(t.repair_visits))
+    return cut_lineage(wheelsets.wheelset_history(t.repair_visits, sightings))
 
 
 # --- visit history ----------------------------------------------------------
@@ -181,7 +185,7 @@ def wheelset_sightings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def wheelset_history(spark: SparkSession, base: str) -> DataFrame:
-    return wheelsets.wheelset_history(_t(spark, base).repair_visits)
+    return _wheelset_history(_t(spark, base))
 
 
 def wheelset_lifetime(spark: SparkSession, base: str) -> DataFrame:

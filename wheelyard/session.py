@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in a new folder of the shared checkpoint folder.
+
+    Later stages read the written table instead of recomputing ``df``: the
+    plan stays short, a lost executor only re-reads files, and the columnar
+    files let each reader prune to the columns it needs.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(ensure_checkpoint_dir(spark), f"stage-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
