@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wheelyard.operators.sequence import date_coarse, global_rank, rank_distinct, sequence_number
+from wheelyard.operators.sequence import date_coarse, global_rank, rank_distinct, sequence_number, undated_split
 
 
 def _rows(n=3000, seed=7):
@@ -42,3 +42,13 @@ def test_rank_distinct_text(spark):
     got = {r["s"]: r["r"] for r in rank_distinct(df, "s", "r", partitions=4).collect()}
     want = {s: i + 1 for i, s in enumerate(sorted({x for x in names if x is not None}))}
     assert got == want
+
+
+def test_sequence_with_undated_split(spark):
+    # many undated rows on the hot key, spread over several ranges of ids
+    rows = [(i * 997, 1 if i % 3 else 2, None if i % 4 == 0 else r[2]) for i, r in enumerate(_rows(2000, 11))]
+    df = spark.createDataFrame(rows, "id long, k long, d date").repartition(4)
+    order = [F.col("d").asc_nulls_first(), F.col("id").asc()]
+    got = sequence_number(df, ["k"], order, "n", [date_coarse("d"), undated_split("d", "id", bits=10)])
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())

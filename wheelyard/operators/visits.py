@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wheelyard import config
 from wheelyard.functions.exprs import lead_int, window_start
-from wheelyard.operators.sequence import date_coarse, sequence_number
+from wheelyard.operators.sequence import date_coarse, sequence_number, undated_split
 
 
 def visit_order() -> list:
@@ -28,7 +28,7 @@ def visit_order() -> list:
 def number_visits(visits: DataFrame, out: str = "visit_no") -> DataFrame:
     """Add the visit number ``out`` (int, 1 = earliest) to every visit row."""
     return sequence_number(visits, ["carriage_code"], visit_order(), out,
-                           [date_coarse("repair_date_iso")])
+                           [date_coarse("repair_date_iso"), undated_split("repair_date_iso", "order_number")])
 
 
 def visit_numbers(visits: DataFrame) -> DataFrame:
