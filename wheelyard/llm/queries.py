@@ -25,12 +25,19 @@ from wheelyard.session import ensure_checkpoint_dir
 
 GOOD = 0.3  # texts with a lower quality score are rejected
 
-# the tree of sources and its weights: collections 0 to 9 were crawled, the others are edited
-DOMAIN = F.when(F.regexp_extract("source", r"(\d+)$", 1).try_cast("int") < 10, "crawled").otherwise("edited")
+# target weights in the tree of sources; branches that are not named weigh 1
 WEIGHTS = {("crawled",): 0.6, ("edited",): 0.4, ("crawled", "en"): 3.0, ("edited", "en"): 3.0}
 
-# bytes of a text, and how many of them write characters beyond ASCII
-SHARD_DIMENSIONS = {"bytes": F.octet_length("text"), "script": F.octet_length("text") - F.length("text")}
+
+def source_tree() -> dict[str, Column]:
+    """Levels of the tree of sources: collections 0 to 9 were crawled, the others are edited."""
+    number = F.regexp_extract("source", r"(\d+)$", 1).try_cast("int")
+    return {"domain": F.when(number < 10, "crawled").otherwise("edited"), "lang": F.col("lang"), "source": F.col("source")}
+
+
+def shard_dimensions() -> dict[str, Column]:
+    """Bytes of a text, and how many of them write characters beyond ASCII."""
+    return {"bytes": F.octet_length("text"), "script": F.octet_length("text") - F.length("text")}
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -44,8 +51,7 @@ def _fold(folds: int) -> Column:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Texts of a mixture of 80 % of all tokens, with up to four epochs of a source."""
-    return mix_sources(_read(spark, folder, "documents"), {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")},
-                       WEIGHTS, share=0.8, epochs=4)
+    return mix_sources(_read(spark, folder, "documents"), source_tree(), WEIGHTS, share=0.8, epochs=4)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +110,6 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of near equal bytes over text length and script."""
-    found = shard_by_metadata(_read(spark, folder, "documents"), SHARD_DIMENSIONS, shards=8)
+    found = shard_by_metadata(_read(spark, folder, "documents"), shard_dimensions(), shards=8)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
