@@ -8,7 +8,6 @@ is written to the shared checkpoint folder before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wheelyard.llm import queries as settings
 from wheelyard.llm.decontaminate import benchmark_leaks
@@ -38,14 +37,13 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of the source mixture, each at most once."""
-    levels = {"domain": settings.DOMAIN, "lang": F.col("lang"), "source": F.col("source")}
-    chosen = mix_sources(docs, levels, settings.WEIGHTS, share=0.8, epochs=1).select("doc_id").distinct()
+    chosen = mix_sources(docs, settings.source_tree(), settings.WEIGHTS, share=0.8, epochs=1).select("doc_id").distinct()
     return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their shard and their place in it."""
-    places = shard_by_metadata(docs, settings.SHARD_DIMENSIONS, shards=8).select("doc_id", "shard", "slot")
+    places = shard_by_metadata(docs, settings.shard_dimensions(), shards=8).select("doc_id", "shard", "slot")
     return docs.join(places, "doc_id")
 
 
