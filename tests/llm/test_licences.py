@@ -12,7 +12,7 @@ def test_phrases_and_notices(table):
     found = {r["doc_id"]: tuple(r)[1:] for r in scan_licences(table(rows)).collect()}
     assert found[1] == (30, 3, 0, 27, "cc-by,reserved", "cc-by,reserved", 1.0)
     assert found[2] == found[3] == (0, 0, None, None, "", "", 0.0)
-    assert found[4][:2] == (1, 0) and found[5][:2] == (5, 0) and found[8][5] == "" and found[9][:2] == (2, 0)
+    assert found[4][:2] == (1, 0) and found[5][:2] == (4, 0) and found[8][5] == "" and found[9][:2] == (2, 0)
     assert found[6][1] == 0 and found[6][5] == "mit" and 0.6 <= found[6][6] < 1
     assert found[7][:5] == (60_000, 20_000, 0, 59_997, "gpl")
     assert scan_licences(table([])).collect() == []

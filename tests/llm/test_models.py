@@ -37,9 +37,15 @@ def poor(seed):
     return " ".join(w.upper() + "$$$" for w in text.split()) if seed % 2 else " ".join(text.split()[:3] * 20)
 
 
+def labelled(spark, table, rows):
+    """Documents and their labels."""
+    return table([(i, t) for i, (t, _) in enumerate(rows)]), spark.createDataFrame(
+        [(i, q) for i, (_, q) in enumerate(rows)], "doc_id long, quality int")
+
+
 def test_quality(spark, table):
     rows = [(prose(i, 30 + i % 50), 1) for i in range(200)] + [(poor(i), 0) for i in range(60)] + [(None, 0), ("odd label", 7), ("none", None)]
-    model = learn_quality(spark.createDataFrame(rows, "text string, quality int"))
+    model = learn_quality(*labelled(spark, table, rows))
     unseen = [(i, prose(1000 + i, 50) if i % 2 else poor(1000 + i // 2)) for i in range(80)]
     docs = table(unseen + [(100, None), (101, ""), (102, "\n\n"), (103, prose(5, 50_000)), (None, "no id")])
     scores = {r["doc_id"]: r["score"] for r in quality_scores(docs, model).collect()}
@@ -48,7 +54,7 @@ def test_quality(spark, table):
     kept = drop_poor(docs, model, 0.5)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, s in scores.items() if s >= 0.5}
-    alike = learn_quality(spark.createDataFrame([("a", 1), ("b", 1)], "text string, quality int"))
+    alike = learn_quality(*labelled(spark, table, [("a", 1), ("b", 1)]))
     assert alike.rules == [] and quality_scores(table([(1, "a")]), alike).first()["score"] > 0.5
 
 

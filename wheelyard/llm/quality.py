@@ -130,16 +130,19 @@ def holds(rule: Rule) -> Column:
     return out
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", sample_rows: int = 50_000,
-                  trees: int = 10, depth: int = 3, penalty: float = 0.0005) -> RuleEnsemble:
-    """Fit the rules on about ``sample_rows`` labelled texts (all, if fewer), chosen by a hash of the text.
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                  sample_rows: int = 50_000, trees: int = 10, depth: int = 3, penalty: float = 0.0005) -> RuleEnsemble:
+    """Fit the rules on about ``sample_rows`` labelled texts (all, if fewer), chosen by a hash of their id.
 
-    Rows whose label is not 0 or 1 are left out.  If all labels are equal the
-    ensemble has no rule and gives that label's share.
+    Labels other than 0 and 1 are left out; an id with both counts as 0.  If
+    all labels are equal the ensemble has no rule and gives that label's share.
     """
-    rows = labelled.select(F.col(label_col).cast("double").alias("label"), F.col(text_col).alias("text")).where("label in (0, 1)")
-    n = rows.count()
-    some = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, sample_rows / max(n, 1)) * (1 << 20))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where(
+        "id is not null and label in (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
+    share = min(1.0, sample_rows / max(known.count(), 1))
+    # the chosen ids are few and go to the texts, so that no text is moved
+    chosen = F.broadcast(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)))
+    some = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
     found = cut_lineage(with_statistics(some, [F.col("label")], "text").withColumn(
         "statistics", array_to_vector(F.array(*STATISTICS))))
     counts = found.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("good")).first()

@@ -92,8 +92,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> RuleEnsemble:
     """Rules learnt from the labelled documents, a fifth of which is held out for testing."""
-    text = docs.select("doc_id", "text").where(_fold(5) != 0)
-    return learn_quality(text.join(_read(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    return learn_quality(docs, _read(spark, folder, "labels").where(_fold(5) != 0))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
