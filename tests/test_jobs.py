@@ -67,3 +67,16 @@ def test_export_writes_sorted_reports(spark, small):
     keys = [(r["rank"], r["visit_no"]) for r in visits]
     assert keys == sorted(keys)
     assert all(os.path.isdir(p) for p in written.values())
+
+
+def test_second_load_over_its_own_output(spark, small, tmp_path):
+    t = Tables(spark, small)
+    first = load.load_sheets(t.sheet_cells, t.mapping_rules, t.intake_log, t.repair_visits, t.factories)
+    load.write_load(first, str(tmp_path / "one"))
+    stored = {n: spark.read.parquet(str(tmp_path / "one" / f"{n}.parquet")) for n in ("repair_visits", "intake_log", "factories")}
+    again = load.load_sheets(t.sheet_cells, t.mapping_rules, stored["intake_log"], stored["repair_visits"], stored["factories"])
+    assert again.new_visits.count() == 0
+    assert again.history.columns.count("visit_no") == 1
+    numbers = again.history.groupBy("carriage_code").agg(
+        F.count("*").alias("n"), F.countDistinct("visit_no").alias("d"), F.max("visit_no").alias("m"))
+    assert numbers.where("n <> d or n <> m").count() == 0

@@ -15,6 +15,9 @@ from wheelyard.functions.exprs import lead_int
 # Row bound under which a lookup table is broadcast to every task.
 BROADCAST_ROWS = 100_000
 
+# label patterns become literals of the plan, so their table has to be small
+MOST_PATTERNS = 10_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to a shuffle join."""
@@ -80,6 +83,14 @@ def decode_visits(visits: DataFrame, factories: DataFrame, code_dictionary: Data
             .drop("__type_code", "__site_code", "type_code", "site_code", "site_name"))
 
 
+def pattern_rows(rules: DataFrame) -> list:
+    """All rows of a pattern table on the driver; a table too large for that is an error, never cut."""
+    rows = rules.limit(MOST_PATTERNS + 1).collect()
+    if len(rows) > MOST_PATTERNS:
+        raise ValueError(f"the label pattern table has more than {MOST_PATTERNS} rows")
+    return rows
+
+
 def mapping_patterns(mapping_rules: DataFrame) -> dict[str, str]:
     """Label patterns by key.
 
@@ -87,7 +98,7 @@ def mapping_patterns(mapping_rules: DataFrame) -> dict[str, str]:
     before a load); it is read once so that every pattern becomes a literal
     that Spark compiles once per task.
     """
-    rows = mapping_rules.select("key", "initial").limit(10_000).collect()
+    rows = pattern_rows(mapping_rules.select("key", "initial"))
     out: dict[str, str] = {}
     for r in rows:
         if r["key"] is not None and r["initial"] is not None and r["key"] not in out:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wheelyard.functions.dims import bounded_broadcast, matches
+from wheelyard.functions.dims import bounded_broadcast, matches, pattern_rows
 from wheelyard.functions.exprs import lead_int, padded_code, paren_code
 from wheelyard.operators.sequence import rank_distinct
 
@@ -352,20 +352,15 @@ def mapping_check(mapping_rules: DataFrame, is_valid_pattern) -> DataFrame:
     Spark's regular expressions; the table is small and fixed in size.
     """
     spark = mapping_rules.sparkSession
-    counts = mapping_rules.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
-                                              F.collect_list("initial").alias("patterns"))
-    rows = counts.limit(100_000).collect()
-    problems = []
-    seen = set()
-    for r in rows:
-        seen.add(r["key"])
-        if r["n"] > 1:
-            problems.append((r["key"], "duplicate"))
-        bad = [p for p in r["patterns"]] + [None] * (r["n"] - len(r["patterns"]))
-        if any(p is None or p == "" or not is_valid_pattern(p) for p in bad):
-            problems.append((r["key"], "bad_pattern"))
-    problems += [(k, "missing") for k in REQUIRED_KEYS if k not in seen]
-    return spark.createDataFrame(problems, "key string, problem string")
+    text = F.col("initial")
+    texts = pattern_rows(mapping_rules.select("initial").where(text.isNotNull() & (text != "")).distinct())
+    broken = [r["initial"] for r in texts if not is_valid_pattern(r["initial"])]
+    unusable = text.isNull() | (text == "") | text.isin(broken)
+    keys = mapping_rules.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max(unusable).alias("bad"))
+    required = spark.createDataFrame([(k,) for k in REQUIRED_KEYS], "key string")
+    return (keys.where("n > 1").select("key", F.lit("duplicate").alias("problem"))
+            .unionByName(keys.where("bad").select("key", F.lit("bad_pattern").alias("problem")))
+            .unionByName(required.join(keys, "key", "left_anti").select("key", F.lit("missing").alias("problem"))))
 
 
 def spark_pattern_check(spark):

@@ -26,8 +26,8 @@ def visit_order() -> list:
 
 
 def number_visits(visits: DataFrame, out: str = "visit_no") -> DataFrame:
-    """Add the visit number ``out`` (int, 1 = earliest) to every visit row."""
-    return sequence_number(visits, ["carriage_code"], visit_order(), out,
+    """Number every visit row in ``out`` (int, 1 = earliest); earlier numbers are replaced."""
+    return sequence_number(visits.drop(out), ["carriage_code"], visit_order(), out,
                            [date_coarse("repair_date_iso"), undated_split("repair_date_iso", "order_number")])
 
 

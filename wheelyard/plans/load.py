@@ -111,7 +111,8 @@ def load_sheets(cells: DataFrame, mapping_rules: DataFrame, intake_log: DataFram
 def write_load(result: LoadResult, out_dir: str) -> None:
     """Write the tables of a load under ``out_dir`` (one Parquet folder each)."""
     import os
-    result.history.repartition("carriage_code").write.mode("overwrite").parquet(
+    # the year keeps one busy carriage from filling a single file
+    result.history.repartition("carriage_code", F.year("repair_date_iso")).write.mode("overwrite").parquet(
         os.path.join(out_dir, "repair_visits.parquet"))
     result.register.write.mode("overwrite").parquet(os.path.join(out_dir, "intake_log.parquet"))
     result.sites.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "factories.parquet"))
