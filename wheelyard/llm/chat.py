@@ -59,8 +59,9 @@ def paths(messages: DataFrame) -> DataFrame:
                                  .select("conv", "node", F.col("far").alias("to"))))
     found = leaves.select("conv", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up"))
     for i in reversed(range(len(jumps))):
-        found = found.unionByName(found.join(jumps[i], ["conv", "node"]).select(
-            "conv", "leaf", F.col("to").alias("node"), (F.col("up") + 2 ** i).alias("up")))
+        # written in every pass: each one uses the paths so far twice
+        found = cut_lineage(found.unionByName(found.join(jumps[i], ["conv", "node"]).select(
+            "conv", "leaf", F.col("to").alias("node"), (F.col("up") + 2 ** i).alias("up"))))
     return found
 
 
@@ -78,7 +79,7 @@ def format_conversations(messages: DataFrame, conv_col: str = "conv_id", best: i
     rows = cut_lineage(messages.select(
         F.struct(F.col(conv_col).isNull().alias("none"), F.coalesce(F.col(conv_col), F.lit(0)).alias("id")).alias("conv"), "node", "parent",
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), score.alias("score")))
-    walked = cut_lineage(paths(rows))
+    walked = paths(rows)
     scores = walked.join(rows.groupBy("conv", "node").agg(F.avg("score").alias("score")), ["conv", "node"]).groupBy(
         "conv", "leaf").agg(F.avg("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("conv").orderBy(F.desc("score"), "leaf"))
