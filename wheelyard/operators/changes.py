@@ -45,7 +45,8 @@ def _plain(members: str) -> Column:
     return F.expr(f"transform({members}, e -> e.serial)")
 
 
-def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = (), digits: bool = True) -> DataFrame:
+def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = (), digits: bool = True,
+                     ties: tuple[str, ...] = ()) -> DataFrame:
     """Numbered visits with own, predecessor and successor serial sets per group.
 
     Per group g: ``p_g`` / ``n_g`` are the plain serial arrays compared with
@@ -55,8 +56,9 @@ def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = (), digits: boo
     their digit form, computed once per visit before the neighbour shuffle;
     change codes alone do without it.
     """
-    base = visits.select("order_number", "carriage_code", "repair_date_iso", *SERIALS, *carry)
-    numbered = number_visits(base)
+    keys = ("order_number", "carriage_code", "repair_date_iso")
+    base = visits.select(*keys, *SERIALS, *[c for c in dict.fromkeys([*carry, *ties]) if c not in keys])
+    numbered = number_visits(base, ties=ties)
     mems = [f"mem_{g}" for g in GROUPS]
     with_sets = numbered.select(
         "order_number", "carriage_code", "visit_no", *carry, *SERIALS,
@@ -79,14 +81,16 @@ def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = (), digits: boo
     return framed.select("*", *cols)
 
 
-def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool = True) -> DataFrame:
+def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool = True,
+                   ties: tuple[str, ...] = ()) -> DataFrame:
     """Per visit: visit_no, neighbours, and ``{slot}_action`` (and ``{slot}_err``) for all ten slots.
 
     ``carry`` names further visit columns to keep in the result; without
-    ``scores`` only change codes are computed.  The per-slot expressions are
+    ``scores`` only change codes are computed.  ``ties`` order visits that
+    share date and load number.  The per-slot expressions are
     SQL text so that each reaches the JVM in one call.
     """
-    nb = _neighbour_frame(visits, tuple(carry), digits=scores)
+    nb = _neighbour_frame(visits, tuple(carry), digits=scores, ties=tuple(ties))
     if scores:
         nb = nb.select("*", *[serial_digits(s).alias(f"{s}__d") for s in SERIALS])
     out = []
@@ -111,17 +115,23 @@ def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool
                      "next_order_number", *carry, *SERIALS, *out)
 
 
-def analysed_history(visits: DataFrame) -> DataFrame:
+def computed_columns() -> list[str]:
+    """Columns that the analysis adds to a stored history and replaces when it runs again."""
+    return ["visit_no", "is_last", *[f"{s}_{f}" for s in SERIALS for f in ("action", "err")]]
+
+
+def analysed_history(visits: DataFrame, scores: bool = True) -> DataFrame:
     """The visit history with its analysis written back: every visit column plus
-    visit_no, is_last and ``{slot}_action`` / ``{slot}_err``.
+    visit_no, is_last and ``{slot}_action`` / ``{slot}_err`` (the latter only with ``scores``).
 
     The analysis runs on the narrow key and serial columns; the wide rows meet
     it once, on the unique order number.
     """
-    a = analyse_visits(visits)
+    a = analyse_visits(visits, scores=scores)
+    found = ("action", "err") if scores else ("action",)
     codes = a.select("order_number", "visit_no", F.col("next_order_number").isNull().alias("is_last"),
-                     *[F.col(f"{s.name}_{f}") for s in SLOTS for f in ("action", "err")])
-    return visits.join(codes, "order_number")
+                     *[F.col(f"{s.name}_{f}") for s in SLOTS for f in found])
+    return visits.drop(*computed_columns()).join(codes, "order_number")
 
 
 def _slot_rows(analysed: DataFrame, fields: list[str]) -> Column:

@@ -397,9 +397,10 @@ def duplicate_intake(wide: DataFrame, loaded: DataFrame) -> DataFrame:
     keyed = w.select("source_file", "carriage_number", "last_maintenance_date",
                      lead_int("last_maintenance_type").alias("__type"),
                      lead_int("last_maintenance_factory").alias("__site")).distinct()
-    group = Window.partitionBy(*VISIT_KEY)
-    ranked = keyed.withColumn("kept_file", F.max("source_file").over(group))
-    return ranked.where(F.col("source_file") != F.col("kept_file")).select(
+    # undated sheets of a busy carriage share one key: only their greatest name is gathered
+    kept = keyed.groupBy(*[F.col(c).alias(f"k_{c}") for c in VISIT_KEY]).agg(F.max("source_file").alias("kept_file"))
+    same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in VISIT_KEY]
+    return keyed.join(kept, [*same, F.col("source_file") != F.col("kept_file")]).select(
         "kept_file", F.col("source_file").alias("excluded_file"), "carriage_number",
         "last_maintenance_date").distinct()
 
@@ -411,9 +412,16 @@ def remaining_intake(wide: DataFrame, loaded: DataFrame, duplicates: DataFrame)
     return wide.join(gone, "source_file", "left_anti")
 
 
-def order_number_assign(remaining: DataFrame, intake_log: DataFrame) -> DataFrame:
-    """New load numbers for the remaining files, after the register's highest number."""
-    top = intake_log.agg(F.max("order_number").alias("top")).first()["top"] or 0
+def order_number_assign(remaining: DataFrame, intake_log: DataFrame, visits: DataFrame | None = None) -> DataFrame:
+    """New load numbers for the remaining files, after the register's highest number.
+
+    With ``visits`` no number of the history is used again either: a visit may
+    outlive its register entry.
+    """
+    taken = intake_log.select("order_number")
+    if visits is not None:
+        taken = taken.unionByName(visits.select("order_number"))
+    top = taken.agg(F.max("order_number").alias("top")).first()["top"] or 0
     ranked = rank_distinct(remaining, "source_file", "__rank")
     return ranked.select("source_file", (F.lit(top) + F.col("__rank")).cast("bigint").alias("order_number"))
 
@@ -453,9 +461,13 @@ def _visit_columns() -> list[Column]:
     return cols
 
 
-def new_visits_with_file(remaining: DataFrame, numbers: DataFrame, visits: DataFrame) -> DataFrame:
-    """Visit rows from the remaining intake that the history lacks (with their source file)."""
-    w = remaining.join(numbers, "source_file")
+def new_visits_with_file(remaining: DataFrame, numbers: DataFrame | None, visits: DataFrame) -> DataFrame:
+    """Visit rows from the remaining intake that the history lacks (with their source file).
+
+    Without ``numbers`` the load numbers stay NULL.
+    """
+    w = (remaining.join(numbers, "source_file") if numbers is not None
+         else remaining.withColumn("order_number", F.lit(None).cast("bigint")))
     rows = w.select("source_file", "order_number",
                     lead_int("carriage_number").alias("carriage_code"),
                     F.col("last_maintenance_date").alias("repair_date"),
@@ -526,6 +538,25 @@ def intake_performed_flags(intake_log: DataFrame, visits: DataFrame) -> DataFram
                           .otherwise(F.col("performed")).cast("int").alias("performed"))
 
 
+def stale_entries(intake_log: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Register entries that a load drops: never performed, or of a sheet now excluded as a duplicate."""
+    excluded = duplicates.select(F.col("excluded_file").alias("x_file"), F.lit(True).alias("x")).distinct()
+    marked = intake_log.join(excluded, F.col("source_file") == F.col("x_file"), "left")
+    return marked.where((F.col("performed") == 0) | F.col("x").isNotNull()).select(*intake_log.columns)
+
+
+def register_entries(remaining: DataFrame, numbers: DataFrame, history: DataFrame) -> DataFrame:
+    """New register entries: headers of the sheets whose load number the extended history holds.
+
+    ``performed`` is 1 where the history has the described visit.
+    """
+    header = remaining.select(*HEADER_COLUMNS).join(numbers, "source_file")
+    held = header.join(history.select("order_number").distinct(), "order_number", "left_semi")
+    found = _history_keys(history).withColumn("found", F.lit(1))
+    return held.join(found, _intake_match(held), "left").select(
+        "order_number", *HEADER_COLUMNS, F.coalesce("found", F.lit(0)).cast("int").alias("performed"))
+
+
 def unperformed_intake(intake_log: DataFrame, visits: DataFrame) -> DataFrame:
     """Register entries never loaded and with no matching visit in the history."""
     pending = intake_log.where(~(F.col("performed") == 1) | F.col("performed").isNull())

@@ -24,10 +24,12 @@ def visit_order() -> list:
     return [F.col("repair_date_iso").asc_nulls_first(), F.col("order_number").asc()]
 
 
+def number_visits(visits: DataFrame, out: str = "visit_no", ties: tuple[str, ...] = ()) -> DataFrame:
+    """Number every visit row in ``out`` (int, 1 = earliest); earlier numbers are replaced.
 
-def number_visits(visits: DataFrame, out: str = "visit_no") -> DataFrame:
-    """Number every visit row in ``out`` (int, 1 = earliest); earlier numbers are replaced."""
-    return sequence_number(visits.drop(out), ["carriage_code"], visit_order(), out,
+    ``ties`` are further columns that order visits of one date and load number.
+    """
+    return sequence_number(visits.drop(out), ["carriage_code"], [*visit_order(), *[F.col(c).asc() for c in ties]], out,
                            [date_coarse("repair_date_iso"), undated_split("repair_date_iso", "order_number")])
 
 
@@ -106,18 +108,21 @@ def carriage_last_visit(visits: DataFrame) -> DataFrame:
         F.col("l.factory").alias("last_factory"))
 
 
-def visit_date_check(visits: DataFrame) -> DataFrame:
-    """Visits whose date text is not a real dd.mm.yyyy date or disagrees with the date column."""
+def date_problem() -> Column:
+    """'unparseable' or 'mismatch' for a visit with a bad date text, else NULL."""
     text = F.col("repair_date")
     shaped = F.coalesce(text.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"), F.lit(False))
     parsed = F.when(shaped, F.try_to_date(text, "dd.MM.yyyy"))
     # to_date accepts some impossible days leniently: require an exact round trip
     valid = parsed.isNotNull() & (F.date_format(parsed, "dd.MM.yyyy") == text)
-    problem = (F.when(~valid, F.lit("unparseable"))
-               .when(F.col("repair_date_iso").isNull() | (F.col("repair_date_iso") != parsed),
-                     F.lit("mismatch")))
+    return (F.when(~valid, F.lit("unparseable"))
+            .when(F.col("repair_date_iso").isNull() | (F.col("repair_date_iso") != parsed), F.lit("mismatch")))
+
+
+def visit_date_check(visits: DataFrame) -> DataFrame:
+    """Visits whose date text is not a real dd.mm.yyyy date or disagrees with the date column."""
     return (visits.select("order_number", "carriage_code", "repair_date", "repair_date_iso",
-                          problem.alias("problem"))
+                          date_problem().alias("problem"))
             .where(F.col("problem").isNotNull()))
 
 

@@ -6,11 +6,18 @@ the tables it needs and leaves execution to Spark.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wheelyard.functions import dims
-from wheelyard.session import cut_lineage
-from wheelyard.operators import changes, intake, registers, reports, slots, stats, visits, wheelsets
+from wheelyard.session import cut_lineage, ensure_checkpoint_dir
+from wheelyard.operators import changes, intake, registers, reports, slots, stats, stays, visits, wheelsets
+from wheelyard.plans.load import LoadResult, load_sheets, with_codes, write_load
 from wheelyard.sources.tables import Tables
 
 
@@ -27,6 +34,11 @@ def _analysed(t: Tables) -> DataFrame:
     return cut_lineage(changes.analysed_history(t.repair_visits))
 
 
+def _new_folder(spark: SparkSession, job: str) -> str:
+    """A folder of its own for what one run of a job writes."""
+    return os.path.join(ensure_checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
+
+
 def _wheelset_history(t: Tables) -> DataFrame:
     """Wheel-set history, materialised once for the lifetime reports that read it several times.
 
@@ -122,6 +134,18 @@ def component_moves(spark: SparkSession, base: str) -> DataFrame:
     return slots.component_moves(_t(spark, base).repair_visits)
 
 
+def component_stays(spark: SparkSession, base: str) -> DataFrame:
+    return stays.component_stays(_t(spark, base).repair_visits)
+
+
+LAST_EXPORT = "2025-01-01 00:00:00"
+
+
+def event_revisions(spark: SparkSession, base: str, since: str = LAST_EXPORT) -> DataFrame:
+    """Component events withdrawn or added by visits loaded since the last export."""
+    return slots.event_revisions(_t(spark, base).repair_visits, dt.datetime.fromisoformat(since))
+
+
 # --- registers ----------------------------------------------------------------
 
 def carriage_key_values(spark: SparkSession, base: str) -> DataFrame:
@@ -221,7 +245,7 @@ def replacements_by_site_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typo_rate_by_site(spark: SparkSession, base: str) -> DataFrame:
-    return stats.typo_rate_by_site(changes.analysed_history(_t(spark, base).repair_visits))
+    return stats.typo_rate_by_site(changes.analyse_visits(_t(spark, base).repair_visits, carry=("factory",)))
 
 
 # --- sheet intake -----------------------------------------------------------------
@@ -346,7 +370,8 @@ def new_factories(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_outcome_log(spark: SparkSession, base: str) -> DataFrame:
-    s, rows = _new_visits(spark, base)
+    s = _load_steps(spark, base)
+    rows = intake.new_visits_with_file(s["remaining"], None, s["tables"].repair_visits)
     return intake.load_outcome_log(s["reconciled"], s["asset_ids"], s["loaded"], s["duplicates"], rows)
 
 
@@ -383,7 +408,6 @@ def incremental_visit_analysis(spark: SparkSession, base: str, since: str = ANAL
     Only carriages that received such visits are re-analysed; the result
     equals a full analysis of all visits.
     """
-    import datetime as dt
     from wheelyard.plans.analysis import incremental_check
     when = dt.datetime.fromisoformat(since)
     return incremental_check(_t(spark, base).repair_visits, when)
@@ -394,14 +418,40 @@ def visit_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.visit_report(_analysed(t), t.carriages, t.factories, t.code_dictionary)
 
 
+LOADED_AT = dt.datetime(2025, 7, 1)
+
+
+def _load(spark: SparkSession, base: str, **options) -> LoadResult:
+    t = _t(spark, base)
+    return load_sheets(t.sheet_cells, t.mapping_rules, t.intake_log, t.repair_visits, t.factories,
+                       loaded_at=LOADED_AT, **options)
+
+
 def sheet_intake_load(spark: SparkSession, base: str) -> DataFrame:
     """Visit history after loading the delivered sheets, renumbered (the load job's main output)."""
-    from wheelyard.plans.load import load_sheets
-    import datetime as dt
-    t = _t(spark, base)
-    result = load_sheets(t.sheet_cells, t.mapping_rules, t.intake_log, t.repair_visits, t.factories,
-                         loaded_at=dt.datetime(2025, 7, 1))
-    return result.history
+    return _load(spark, base).history.drop("is_new")
+
+
+def load_register_update(spark: SparkSession, base: str) -> DataFrame:
+    """Load the delivered sheets and write the intake register as it stands then, into a new folder."""
+    path = os.path.join(_new_folder(spark, "register"), "intake_log.parquet")
+    _load(spark, base, scan=False).register.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def sheet_load_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Load the delivered sheets, analyse the extended history and write all registers into a new folder.
+
+    Returns one row for each visit and slot, with ``is_new`` for visits of this load.
+    """
+    out = _new_folder(spark, "load")
+    result = with_codes(_load(spark, base, carriages=_t(spark, base).carriages, scan=False))
+    result = replace(result, history=cut_lineage(result.history))
+    write_load(result, out)
+    rows = [F.struct(F.lit(s).alias("slot"), F.col(s).alias("serial"), F.col(f"{s}_action").alias("action"),
+                     F.col(f"{s}_err").alias("err")) for s in changes.SERIALS]
+    return result.history.select("carriage_code", "visit_no", "order_number", "repair_date_iso", F.inline(F.array(*rows)),
+                                 "is_new")
 
 
 def report_export(spark: SparkSession, base: str) -> DataFrame:
@@ -409,16 +459,20 @@ def report_export(spark: SparkSession, base: str) -> DataFrame:
 
     Returns (report, path, rows) read back from the written files.
     """
-    import os
-    import uuid
     from functools import reduce
-    from pyspark.sql import functions as F
     from wheelyard.plans.export import export_reports, five_reports
-    from wheelyard.session import ensure_checkpoint_dir
     t = _t(spark, base)
-    out = os.path.join(ensure_checkpoint_dir(spark), f"reports-{uuid.uuid4().hex}")
+    out = _new_folder(spark, "reports")
     written = export_reports(five_reports(t.repair_visits, t.carriages, t.factories, t.code_dictionary), out)
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
              for name, path in written.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def history_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the visit history into a new folder; returns serials before and after, with change codes."""
+    from wheelyard.plans.cleanup import clean_history, slot_changes, write_cleanup
+    out = _new_folder(spark, "cleanup")
+    write_cleanup(clean_history(_t(spark, base).repair_visits), out)
+    return slot_changes(spark.read.parquet(os.path.join(out, "repair_visits.parquet")))

@@ -66,3 +66,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     folder = os.path.join(ensure_checkpoint_dir(spark), f"stage-{uuid.uuid4().hex}")
     df.write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system it names (or on the default one)."""
+    found, fs = _hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def move_files(spark: SparkSession, folder: str, pattern: str, target: str) -> int:
+    """Move the files of ``folder`` that match ``pattern`` into ``target``, which must not hold their names yet.
+
+    Only names and places change, on one file system; returns how many moved.
+    """
+    source, fs = _hadoop_path(spark, os.path.join(folder, pattern))
+    into, _ = _hadoop_path(spark, target)
+    fs.mkdirs(into)
+    files = fs.globStatus(source) or []
+    for status in files:
+        at = status.getPath()
+        to = spark._jvm.org.apache.hadoop.fs.Path(into, at.getName())
+        if fs.exists(to) or not fs.rename(at, to):
+            raise FileExistsError(f"{at} could not be moved to {target}")
+    return len(files)

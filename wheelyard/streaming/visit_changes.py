@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wheelyard.operators.changes import component_changes
+from wheelyard.session import path_exists
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
@@ -33,7 +34,7 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
 def _read_state(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None,
                 upto: int | None = None) -> DataFrame | None:
     path = os.path.join(root, table)
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return None
     df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
     if upto is not None:
