@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import oracle
 from wheelyard.operators.changes import component_changes
 from wheelyard.sources.tables import read_table
-from wheelyard.streaming import visit_changes
+from wheelyard.streaming import sheet_intake, visit_changes
 
 
 def _split(spark, df, order_col, chunks, folder):
@@ -22,7 +22,7 @@ def _split(spark, df, order_col, chunks, folder):
     df.withColumn("__chunk", F.ntile(chunks).over(Window.orderBy(order_col, "order_number"))) \
         .repartition(chunks, "__chunk").write.partitionBy("__chunk").parquet(staged)
     files = []
-    base = time.time() - 1000
+    base = time.time() - 10_000
     for i in range(1, chunks + 1):
         part = os.path.join(staged, f"__chunk={i}")
         for j, name in enumerate(sorted(n for n in os.listdir(part) if n.endswith(".parquet"))):
@@ -52,3 +52,19 @@ def test_visit_stream_restart_equals_batch(spark, small):
     got = visit_changes.current_codes(spark, state)
     want = component_changes(visits)
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want.select(*got.columns))
+
+
+def test_sheets_delivered_again_after_a_restart_are_known(spark, small, tmp_path):
+    """Sheets of the second delivery repeat the first: their visits are in the register, nothing loads twice."""
+    cells = read_table(spark, small, "sheet_cells")
+    source, state, ckpt = (str(tmp_path / n) for n in ("source", "state", "ckpt"))
+    for _ in range(2):
+        cells.coalesce(1).write.mode("append").parquet(source)
+        sheet_intake.start_sheet_intake_stream(spark, source, cells.schema, small, state, ckpt).awaitTermination()
+    visits = sheet_intake.appended_visits(spark, state)
+    log = sheet_intake.load_log(spark, state).select("batch", "event", "source_file").collect()
+    first = {r["source_file"] for r in log if r["batch"] == 0 and r["event"] == "loaded"}
+    again = {r["source_file"] for r in log if r["batch"] == 1 and r["event"] == "already_loaded"}
+    assert first and first <= again
+    assert not [r for r in log if r["batch"] == 1 and r["event"] == "loaded"]
+    assert visits.select("carriage_code", "repair_date", "repair_type", "factory").distinct().count() == len(first)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
 
-from wheelyard.sources.workbooks import problems, read_workbooks, sheet_rows
+import pytest
+
+from wheelyard.plans.load import archive_workbooks
+from wheelyard.sources.workbooks import parse_workbook, problems, read_workbooks, sheet_rows
 
 WB = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
       'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
@@ -71,3 +76,31 @@ def test_reads_rows_and_reports_bad_files(spark):
     bad = {r["source_file"]: r["problem"] for r in problems(parsed).collect()}
     assert set(bad) == {"three.xlsx", "broken.xlsx"}
     assert bad["broken.xlsx"].startswith("unreadable")
+
+
+def test_dates_numbers_and_coded_characters():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    # made-up cells: a built-in and an own date format, plain numbers, and text with a coded tab
+    cells = ('<c r="A1" s="1"><v>45323</v></c><c r="B1" s="2"><v>45323.5</v></c><c r="C1"><v>1.2E3</v></c>'
+             '<c r="D1"><v>62.50</v></c><c r="E1" t="inlineStr"><is><r><t>a_x0009_</t></r><r><t> b</t></r></is></c>')
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/workbook.xml", WB)
+        z.writestr("xl/styles.xml", f'<styleSheet {main}><numFmts><numFmt numFmtId="170" formatCode="dd/mm/yy"/></numFmts>'
+                                    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row r="1">{cells}</row></sheetData></worksheet>')
+    assert parse_workbook(out.getvalue()) == ([["01.02.2024", "01.02.2024", "1200", "62.5", "a\t b"]], 5)
+
+
+def test_archive_keeps_what_is_there(spark, tmp_path):
+    new, day = tmp_path / "new", dt.date(2024, 2, 1)
+    new.mkdir()
+    for text in ("one", "two"):
+        (new / "sheet.xlsx").write_text(text)
+        if text == "one":
+            assert archive_workbooks(spark, str(new), str(tmp_path / "archive"), day) == 1
+        else:
+            with pytest.raises(FileExistsError):
+                archive_workbooks(spark, str(new), str(tmp_path / "archive"), day)
+    assert (tmp_path / "archive" / "2024-02-01" / "sheet.xlsx").read_text() == "one"
+    assert (new / "sheet.xlsx").read_text() == "two"
