@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from wheelyard.plans import analysis, export, load
+from wheelyard.session import cut_lineage, temporary_stages
 from wheelyard.sources.tables import Tables
 
 
@@ -80,3 +81,14 @@ def test_second_load_over_its_own_output(spark, small, tmp_path):
     numbers = again.history.groupBy("carriage_code").agg(
         F.count("*").alias("n"), F.countDistinct("visit_no").alias("d"), F.max("visit_no").alias("m"))
     assert numbers.where("n <> d or n <> m").count() == 0
+
+
+def test_stage_tables_go_when_a_job_ends(spark, tmp_path):
+    with temporary_stages(spark):
+        inside = cut_lineage(spark.range(3))
+        inside.write.parquet(str(tmp_path / "result"))
+        folder = os.path.dirname(inside.inputFiles()[0]).removeprefix("file://")
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+    assert cut_lineage(spark.range(2)).count() == 2

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheelyard.functions import dims
-from wheelyard.session import cut_lineage, ensure_checkpoint_dir
+from wheelyard.session import cut_lineage, ensure_checkpoint_dir, temporary_stages
 from wheelyard.operators import changes, intake, registers, reports, slots, stats, stays, visits, wheelsets
 from wheelyard.plans.load import LoadResult, load_sheets, with_codes, write_load
 from wheelyard.sources.tables import Tables
@@ -112,12 +112,14 @@ def component_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recent_component_events(spark: SparkSession, base: str) -> DataFrame:
-    return slots.recent_component_events(_analysed(_t(spark, base)))
+    recent = slots.recently_visited(_t(spark, base).repair_visits)
+    return slots.recent_component_events(cut_lineage(changes.analysed_history(recent)))
 
 
 def replacement_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return slots.replacement_report(_analysed(t), t.carriages, t.factories, t.code_dictionary)
+    recent = cut_lineage(changes.analysed_history(slots.recently_visited(t.repair_visits)))
+    return slots.replacement_report(recent, t.carriages, t.factories, t.code_dictionary)
 
 
 def latest_visit_components(spark: SparkSession, base: str) -> DataFrame:
@@ -435,7 +437,8 @@ def sheet_intake_load(spark: SparkSession, base: str) -> DataFrame:
 def load_register_update(spark: SparkSession, base: str) -> DataFrame:
     """Load the delivered sheets and write the intake register as it stands then, into a new folder."""
     path = os.path.join(_new_folder(spark, "register"), "intake_log.parquet")
-    _load(spark, base, scan=False).register.write.parquet(path)
+    with temporary_stages(spark):
+        _load(spark, base, scan=False).register.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -463,7 +466,8 @@ def report_export(spark: SparkSession, base: str) -> DataFrame:
     from wheelyard.plans.export import export_reports, five_reports
     t = _t(spark, base)
     out = _new_folder(spark, "reports")
-    written = export_reports(five_reports(t.repair_visits, t.carriages, t.factories, t.code_dictionary), out)
+    with temporary_stages(spark):
+        written = export_reports(five_reports(t.repair_visits, t.carriages, t.factories, t.code_dictionary), out)
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
              for name, path in written.items()]
@@ -474,5 +478,6 @@ def history_cleanup(spark: SparkSession, base: str) -> DataFrame:
     """Clean the visit history into a new folder; returns serials before and after, with change codes."""
     from wheelyard.plans.cleanup import clean_history, slot_changes, write_cleanup
     out = _new_folder(spark, "cleanup")
-    write_cleanup(clean_history(_t(spark, base).repair_visits), out)
+    with temporary_stages(spark):
+        write_cleanup(clean_history(_t(spark, base).repair_visits), out)
     return slot_changes(spark.read.parquet(os.path.join(out, "repair_visits.parquet")))

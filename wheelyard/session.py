@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +58,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stage tables that :func:`cut_lineage` makes inside the block when it ends.
+
+    Results must be written before the end: they may still read those tables.
+    """
+    made: list[str] = []
+    token = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for folder in made:
+            path, fs = _hadoop_path(spark, folder)
+            fs.delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in a new folder of the shared checkpoint folder.
 
@@ -64,6 +87,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = os.path.join(ensure_checkpoint_dir(spark), f"stage-{uuid.uuid4().hex}")
+    made = _stages.get()
+    if made is not None:
+        made.append(folder)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 
