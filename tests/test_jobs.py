@@ -21,7 +21,8 @@ def _rows(df):
 def test_incremental_equals_full(spark, small):
     t = Tables(spark, small)
     since = dt.datetime(2024, 1, 1)
-    inc = analysis.incremental_check(t.repair_visits, since)
+    earlier = cut_lineage(analysis.visit_analysis(t.repair_visits.where(F.col("loaded_at") <= F.lit(since))))
+    inc = analysis.incremental_visit_analysis(t.repair_visits, earlier, since)
     full = analysis.visit_analysis(t.repair_visits)
     assert inc.columns == full.columns
     assert _rows(inc) == _rows(full)

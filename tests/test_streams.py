@@ -14,6 +14,7 @@ import oracle
 from wheelyard.operators.changes import component_changes
 from wheelyard.sources.tables import read_table
 from wheelyard.streaming import sheet_intake, visit_changes
+from wheelyard.streaming.state import batches
 
 
 def _split(spark, df, order_col, chunks, folder):
@@ -54,6 +55,20 @@ def test_visit_stream_restart_equals_batch(spark, small):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want.select(*got.columns))
 
 
+def test_snapshots_and_replays_leave_codes_unchanged(spark, small, tmp_path):
+    visits = read_table(spark, small, "repair_visits").cache()
+    state = str(tmp_path / "state")
+    parts = [visits.where(F.pmod("order_number", F.lit(4)) == i) for i in range(4)]
+    for i, part in enumerate(parts):
+        visit_changes.process_batch(part, i, state, snapshot_every=2)
+        if i == 2:  # as after a failure before the stream noted the batch
+            visit_changes.process_batch(part, i, state, snapshot_every=2)
+    assert batches(spark, state, "visits_snapshot") == batches(spark, state, "codes_snapshot") == [1]
+    assert len(os.listdir(os.path.join(state, "visits", "batch=2"))) == 2
+    got = visit_changes.current_codes(spark, state)
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(component_changes(visits).select(*got.columns))
+
+
 def test_sheets_delivered_again_after_a_restart_are_known(spark, small, tmp_path):
     """Sheets of the second delivery repeat the first: their visits are in the register, nothing loads twice."""
     cells = read_table(spark, small, "sheet_cells")

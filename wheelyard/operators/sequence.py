@@ -40,10 +40,11 @@ def date_coarse(c: str | Column) -> Column:
 def undated_split(date_col: str, tie_col: str, bits: int = 20) -> Column:
     """Second coarse key: splits rows without a date by ranges of ``tie_col`` (dated rows get 0).
 
-    Undated rows come first and are ordered by ``tie_col``, so ranges of it
+    Undated rows come first and are ordered by ``tie_col``, null first, so ranges of it
     keep the order while a carriage's undated visits no longer form one piece.
     """
-    return F.when(F.col(date_col).isNull(), F.shiftright(F.col(tie_col), bits)).otherwise(F.lit(0).cast("bigint"))
+    part = F.coalesce(F.shiftright(F.col(tie_col), bits), F.lit(-(2 ** 63)))
+    return F.when(F.col(date_col).isNull(), part).otherwise(F.lit(0).cast("bigint"))
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

@@ -71,7 +71,7 @@ def slot_changes(history: DataFrame) -> DataFrame:
 
 
 def write_cleanup(result: Cleanup, folder: str) -> None:
-    """Write the quarantine, the dropped loads and the cleaned history as tables under ``folder``."""
-    result.quarantine.write.mode("overwrite").parquet(os.path.join(folder, "visit_quarantine.parquet"))
-    result.repeats.write.mode("overwrite").parquet(os.path.join(folder, "dropped_loads.parquet"))
+    """Write the quarantine, the dropped loads and the cleaned history as new tables under ``folder``."""
+    result.quarantine.write.parquet(os.path.join(folder, "visit_quarantine.parquet"))
+    result.repeats.write.parquet(os.path.join(folder, "dropped_loads.parquet"))
     write_history(result.history, os.path.join(folder, "repair_visits.parquet"))

@@ -146,11 +146,11 @@ def archive_workbooks(spark: SparkSession, folder: str, archive: str, day: _dt.d
 def write_load(result: LoadResult, out_dir: str) -> None:
     """Write the tables of a load under ``out_dir`` (one Parquet folder each).
 
-    ``out_dir`` must not be the folder that the load reads.
+    ``out_dir`` must not hold these tables yet; only the log grows.
     """
     write_history(result.history.drop("is_new"), os.path.join(out_dir, "repair_visits.parquet"))
     tables = {"intake_log": result.register, "factories": result.sites, "carriages": result.carriages}
     for name, table in tables.items():
         if table is not None:
-            table.write.mode("overwrite").parquet(os.path.join(out_dir, f"{name}.parquet"))
+            table.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
     result.log.write.mode("append").parquet(os.path.join(out_dir, "load_log.parquet"))

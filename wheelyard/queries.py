@@ -18,6 +18,7 @@ from wheelyard.functions import dims
 from wheelyard.session import cut_lineage, ensure_checkpoint_dir, temporary_stages
 from wheelyard.operators import changes, intake, registers, reports, slots, stats, stays, visits, wheelsets
 from wheelyard.plans.load import LoadResult, load_sheets, with_codes, write_load
+from wheelyard.plans.registers import write_edited_register, write_extended_register
 from wheelyard.sources.tables import Tables
 
 
@@ -169,12 +170,15 @@ def carriage_edits_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def carriage_edits_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Write the carriage register with all edits applied into a new folder; returns it."""
     t = _t(spark, base)
-    return registers.carriage_edits_apply(t.carriages, t.carriage_edits)
+    return write_edited_register(t.carriages, t.carriage_edits, os.path.join(_new_folder(spark, "register"), "carriages.parquet"))
 
 
 def new_carriages(spark: SparkSession, base: str) -> DataFrame:
+    """Carriages that only visits know; the register with them is written into a new folder."""
     t = _t(spark, base)
+    write_extended_register(t.repair_visits, t.carriages, os.path.join(_new_folder(spark, "register"), "carriages.parquet"))
     return registers.new_carriages(t.repair_visits, t.carriages)
 
 
@@ -395,26 +399,12 @@ def sheet_file_status(spark: SparkSession, base: str) -> DataFrame:
 
 # --- jobs -----------------------------------------------------------------------------
 
-ANALYSIS_SINCE = "2025-01-01 00:00:00"
-
-
 def visit_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Visit history with change codes and near-miss scores written back (the analysis job)."""
     from wheelyard.plans.analysis import visit_analysis as run
     return run(_t(spark, base).repair_visits)
 
 
-def incremental_visit_analysis(spark: SparkSession, base: str, since: str = ANALYSIS_SINCE) -> DataFrame:
-    """Analysis as of ``since`` refreshed for carriages with visits loaded later.
-
-    Only carriages that received such visits are re-analysed; the result
-    equals a full analysis of all visits.
-    """
-    from wheelyard.plans.analysis import incremental_check
-    when = dt.datetime.fromisoformat(since)
-    return incremental_check(_t(spark, base).repair_visits, when)
-
-
 def visit_report(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return reports.visit_report(_analysed(t), t.carriages, t.factories, t.code_dictionary)

@@ -99,10 +99,10 @@ def _hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system it names (or on the default one)."""
-    found, fs = _hadoop_path(spark, path)
-    return fs.exists(found)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path matches a pattern with ``*``."""
+    found, fs = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(found) or []]
 
 
 def move_files(spark: SparkSession, folder: str, pattern: str, target: str) -> int:

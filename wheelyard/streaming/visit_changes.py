@@ -3,72 +3,87 @@
 Visit rows arrive as files in load order (``loaded_at``), late rows
 included.  Each micro-batch:
 
-1. appends its rows to the visit state (``state/visits/batch=<id>``);
+1. appends its rows to the visits held in the state;
 2. re-analyses every carriage the batch touched over that carriage's whole
    history (a late visit renumbers and re-codes its neighbours);
-3. writes the touched carriages' fresh codes to ``state/codes/batch=<id>``.
+3. appends the touched carriages' fresh codes to the codes held in the state.
 
 The current result holds, per carriage, only the rows of the latest batch
-that analysed it, so earlier results are replaced, never duplicated.  Batch
-outputs are written to their own partition with overwrite, so a batch that
-is replayed after a restart (same id, same input, from the stream
-checkpoint) rewrites exactly what it wrote before.
+that analysed it, so earlier results are replaced, never duplicated.
+
+From time to time a batch first writes a snapshot of both tables.  Snapshots
+lie in buckets of carriages, so a batch reads only the buckets it touches, and
+nothing reads the parts before a snapshot any more.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wheelyard.operators.changes import component_changes
-from wheelyard.session import path_exists
+from wheelyard.streaming.state import batches, read_parts, write_part
+
+BUCKETS = 64
+CODES = ("order_number", "carriage_code", "visit_no", "slot", "serial", "action")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("carriage_code"), F.lit(BUCKETS)).cast("int")
 
 
-def _batch_path(root: str, table: str, batch_id: int) -> str:
-    return os.path.join(root, table, f"batch={batch_id}")
+def _held(spark: SparkSession, state_dir: str, table: str, upto: int | None = None) -> DataFrame:
+    """Rows of a table, with ``batch`` and ``bucket``: its last snapshot and the parts written since."""
+    snapshots = [b for b in batches(spark, state_dir, f"{table}_snapshot") if upto is None or b <= upto]
+    after = snapshots[-1] if snapshots else -1
+    parts = read_parts(spark, state_dir, table, after, upto)
+    if not snapshots:
+        return parts
+    whole = read_parts(spark, state_dir, f"{table}_snapshot", after - 1, after)
+    return whole if parts is None else whole.unionByName(parts)
 
 
-def _read_state(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None,
-                upto: int | None = None) -> DataFrame | None:
-    path = os.path.join(root, table)
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    if upto is not None:
-        df = df.where(F.col("batch") <= upto)
-    return df
+def _newest(codes: DataFrame) -> DataFrame:
+    newest = codes.groupBy("carriage_code").agg(F.max("batch").alias("batch"))
+    return codes.join(newest, ["carriage_code", "batch"])
 
 
 def current_codes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Latest codes per carriage: rows of the newest batch that analysed the carriage."""
-    codes = spark.read.parquet(os.path.join(state_dir, "codes"))
-    newest = codes.groupBy("carriage_code").agg(F.max("batch").alias("batch"))
-    return codes.join(newest, ["carriage_code", "batch"]).drop("batch").select(
-        "order_number", "carriage_code", "visit_no", "slot", "serial", "action")
+    return _newest(_held(spark, state_dir, "codes")).select(*CODES)
+
 
+def write_snapshot(spark: SparkSession, state_dir: str, upto: int) -> None:
+    """Write the visits and current codes as they stand after batch ``upto``, in buckets of carriages."""
+    for table, spread in (("visits", F.year("repair_date_iso")), ("codes", F.col("slot"))):
+        rows = _held(spark, state_dir, table, upto)
+        rows = (_newest(rows) if table == "codes" else rows).drop("batch")
+        # a carriage with very many visits is spread over several files of its bucket
+        write_part(rows.repartition("bucket", spread), state_dir, f"{table}_snapshot", upto, by="bucket")
 
-def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+
+def process_batch(batch: DataFrame, batch_id: int, state_dir: str, snapshot_every: int = 50) -> None:
     """foreachBatch body: append the batch's visits, re-code the carriages it touched."""
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(_batch_path(state_dir, "visits", batch_id))
-    visits = _read_state(spark, state_dir, "visits", upto=batch_id)
-    touched = spark.read.parquet(_batch_path(state_dir, "visits", batch_id)).select("carriage_code").distinct()
-    mine = visits.drop("batch").join(touched, "carriage_code", "left_semi")
-    fresh = component_changes(mine)
-    fresh.write.mode("overwrite").parquet(_batch_path(state_dir, "codes", batch_id))
+    if batch_id and batch_id % snapshot_every == 0:
+        write_snapshot(spark, state_dir, batch_id - 1)
+    write_part(batch.withColumn("bucket", _bucket()), state_dir, "visits", batch_id)
+    arrived = read_parts(spark, state_dir, "visits", batch_id - 1, batch_id)
+    touched = arrived.select("carriage_code").distinct()
+    buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
+    mine = _held(spark, state_dir, "visits", batch_id).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
+    fresh = component_changes(mine.join(touched, "carriage_code", "left_semi"))
+    write_part(fresh.withColumn("bucket", _bucket()), state_dir, "codes", batch_id)
 
 
 def start_visit_change_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                               state_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
-                              available_now: bool = True):
+                              available_now: bool = True, snapshot_every: int = 50):
     """Start the stream over Parquet visit files in ``source_dir``; returns the StreamingQuery."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, state_dir))
+    writer = (stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, state_dir, snapshot_every))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
