@@ -7,7 +7,8 @@ is written to the shared checkpoint folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wheelyard.llm import queries as settings
 from wheelyard.llm.decontaminate import benchmark_leaks
@@ -24,27 +25,47 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every class of near-duplicates."""
-    others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every class of near-duplicates.
+
+    Of rows that repeat an id and text one stays.  Documents without an id are in no class and stay.
+    """
+    found = cut_lineage(near_duplicates(docs))
+    kept = docs.join(found.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; those without an id stay."""
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of the source mixture, each at most once."""
-    chosen = mix_sources(docs, settings.source_tree(), settings.WEIGHTS, share=0.8, epochs=1).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    """Documents of the source mixture, each at most once.
+
+    Rows that share an id are one document, and so are those without an id.
+    """
+    chosen = mix_sources(docs, settings.source_tree(), settings.WEIGHTS, share=0.8, epochs=1).select(
+        F.col("doc_id").alias("chosen")).distinct()
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and their place in it."""
-    places = shard_by_metadata(docs, settings.shard_dimensions(), shards=8).select("doc_id", "shard", "slot")
-    return docs.join(places, "doc_id")
+    """Every row with its ``shard`` and its place in it, ``slot``; columns of these names are replaced."""
+    docs = docs.drop("shard", "slot")
+    places = shard_by_metadata(docs, settings.shard_dimensions(), shards=8)
+    key = F.xxhash64("doc_id", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    of_key = places.groupBy(F.xxhash64("doc_id", "text_crc32").alias("__key")).agg(
+        F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("__places"))
+    placed = docs.withColumn("__key", key).join(of_key, "__key")
+    # rows that repeat an id and text take the places of their key in turn
+    turn = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    alone = placed.where(F.size("__places") == 1).withColumn("__turn", F.lit(1))
+    several = placed.where(F.size("__places") > 1).withColumn("__turn", turn)
+    return alone.unionByName(several).withColumn("__place", F.element_at("__places", F.col("__turn"))).select(
+        *docs.columns, "__place.shard", "__place.slot")
 
 
 STAGES = [
