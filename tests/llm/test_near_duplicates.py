@@ -55,3 +55,12 @@ def test_rows_without_id_and_empty_table(table):
     found = near_duplicates(table([(None, text), (3, text), (4, text)])).collect()
     assert sorted((r["doc_id"] or 0, r["class_id"] or 0, r["n_links"]) for r in found) == [(0, 0, 0), (3, 3, 1), (4, 3, 1)]
     assert near_duplicates(table([])).collect() == []
+
+
+def test_texts_that_share_an_id_are_told_apart(table):
+    """Versions of one page under one id, a row that is repeated, and another text under the id of a version."""
+    page = prose(300, 120)
+    rows = [(5, page), (5, page), (5, page + " first edit"), (8, page + " second edit"), (8, prose(301, 120)), (4, page + " third edit")]
+    found = near_duplicates(table(rows)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == [
+        (4, 4, 4), (5, 4, 4), (5, 4, 4), (5, 4, 4), (8, 4, 4), (8, 8, 0)]

@@ -63,9 +63,9 @@ def _signatures(k: int, runs: int):
                 found, of = shingles(words, rows, n, k)
                 paths = _paths(found, of, n, runs)
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], *(pa.array(x.view(np.int64)) for x in keys),
+                    [part["id"], part["exact"], *(pa.array(x.view(np.int64)) for x in keys),
                      lists(paths.ravel(), np.repeat(np.unique(of), paths.shape[1]), n)],
-                    ["id", "k1", "k2", "paths"])
+                    ["id", "exact", "k1", "k2", "paths"])
     return of_batches
 
 
@@ -154,8 +154,16 @@ def _links(unit: pa.Table, threshold: float) -> pa.RecordBatch | None:
 def _compare(threshold: float):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # the comparison that may go on in the next batch
+        last = None
         for batch in batches:
-            unit = batch["unit"].to_numpy()
+            if not batch.num_rows:
+                continue
+            unit, ids = batch["unit"].to_numpy(), batch["id"].to_numpy()
+            new = np.append((unit[0], ids[0]) != last, (unit[1:] != unit[:-1]) | (ids[1:] != ids[:-1]))
+            last = unit[-1], ids[-1]
+            if not new.all():  # a row that repeats id and text brings its text again
+                batch = batch.filter(pa.array(new))
+                unit = unit[new]
             starts = [0, *(np.flatnonzero(np.diff(unit)) + 1).tolist(), len(unit)]
             for a, b in zip(starts, starts[1:]):
                 if b == a:
@@ -193,15 +201,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Texts with fewer than ``k`` words have one shingle.  Texts without words
     are linked to texts of equal characters only; null counts as empty.  Rows
-    that share an id count as one text where their words differ.  A row
-    without an id is returned with a null class and no links.
+    that share an id but differ in words are told apart: each has the class and
+    links of its own text.  A row without an id is returned with a null class
+    and no links.
     """
     runs = runs_for(recall, threshold)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn(
+        "exact", F.xxhash64("text"))
     signed = cut_lineage(rows.where("id is not null").mapInArrow(
-        _signatures(k, runs), "id long, k1 long, k2 long, paths array<long>"))
+        _signatures(k, runs), "id long, exact long, k1 long, k2 long, paths array<long>"))
+    # from here to the classes, id is a number of the text itself; row names a row that holds the text
     texts = cut_lineage(signed.groupBy("k1", "k2").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths")))
+        F.min(F.struct("id", "exact")).alias("row"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths"))
+        .withColumn("id", F.monotonically_increasing_id()))
 
     nodes = _nodes(texts.where(F.size("paths") > 0), runs)
     seen = nodes.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("run", "node", "n", "members"))).alias("v"))
@@ -211,20 +223,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fresh = F.filter("v", lambda x: ~F.exists("v", lambda y: (y["run"] < x["run"]) & (y["n"] == x["n"])
                                               & (y["members"] == x["members"])))
     wanted = seen.select("id", met.alias("met"), fresh.alias("visits")).join(
-        texts.groupBy("id").agg(F.sum("copies").alias("copies")), "id")
-    sets = rows.join(wanted, "id").mapInArrow(
+        texts.select("id", "row", "copies"), "id").select(
+        F.col("id").alias("number"), "row.id", "row.exact", "copies", "met", "visits")
+    sets = rows.join(wanted, ["id", "exact"]).select(F.col("number").alias("id"), "text", "copies", "met", "visits").mapInArrow(
         _sets(k), "id long, copies long, met array<long>, visits array<struct<run:int,node:long,n:long,members:long>>, "
                   "shingles array<long>")
     units = _comparisons(sets)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = cut_lineage(units.repartition(parts, "unit").sortWithinPartitions("unit").mapInArrow(
+    found = cut_lineage(units.repartition(parts, "unit").sortWithinPartitions("unit", "id").mapInArrow(
         _compare(threshold), "id long, links long, root long"))
 
-    classes = connected_components(found, "id", "root")
+    least = texts.select("id", F.col("row.id").alias("least"))
+    members = connected_components(found, "id", "root").withColumnRenamed("node", "id")
+    classes = members.join(members.join(least, "id").groupBy("root").agg(F.min("least").alias("class_id")), "root").drop("root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = texts.select("k1", "k2", "id", "copies").join(links, "id", "left").join(
-        classes.withColumnRenamed("node", "id"), "id", "left").select(
-        "k1", "k2", F.coalesce("root", "id").alias("class_id"),
+    known = texts.join(links, "id", "left").join(classes, "id", "left").select(
+        "k1", "k2", F.coalesce("class_id", "row.id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     out = signed.select("id", "k1", "k2").join(known, ["k1", "k2"]).select(F.col("id").alias(id_col), "class_id", "n_links")
     bare = rows.where("id is null").select(F.col("id").alias(id_col), F.lit(None).cast("long").alias("class_id"),
