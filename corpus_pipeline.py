@@ -7,7 +7,7 @@ is written to the shared checkpoint folder before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wheelyard.llm import queries as settings
@@ -19,6 +19,11 @@ from wheelyard.llm.shards import shard_by_metadata
 from wheelyard.session import cut_lineage
 
 
+def _key() -> Column:
+    """Key of a document from its id and text: rows that share an id, or have none, are told apart by their texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept."""
     return drop_poor(docs, settings.quality_model(spark, docs, folder), settings.GOOD)
@@ -27,19 +32,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every class of near-duplicates.
 
-    Of rows that repeat an id and text one stays.  Documents without an id are in no class and stay.
+    Of rows that repeat an id and text one stays.  A document without an id stays only if its class has none with one.
     """
-    found = cut_lineage(near_duplicates(docs))
-    kept = docs.join(found.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    keyed = docs.withColumn("__key", _key())
+    found = cut_lineage(near_duplicates(keyed, "__key"))
+    linked = found.where("n_links > 0").select("__key", "class_id").distinct()
+    first = linked.join(keyed.select("__key", "doc_id"), "__key").groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("bare"), "doc_id", "__key")).alias("first")).select("first.__key")
+    kept = keyed.join(linked.join(first, "__key", "left_anti").select("__key"), "__key", "left_anti")
+    repeated = found.groupBy("__key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__key")
+    once = kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+    return kept.join(repeated, "__key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item; those without an id stay."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item."""
+    keyed = docs.withColumn("__key", _key())
+    leaks = benchmark_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), "__key").select("__key").distinct()
+    return keyed.join(leaks, "__key", "left_anti").select(docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -46,8 +46,18 @@ def test_quality(spark, docs, folder):
 def test_one_of_each_class(spark, docs, folder):
     kept = pipeline.one_of_each_class(spark, docs, folder)
     assert kept.columns == docs.columns
-    # junk texts are copies of the first, 500 of 2, and the empty text of the null one
-    assert _ids(kept) == Counter([i for i in range(80) if i % 4 or not i] + [501, None, None, 502])
+    # junk texts are copies of the first, 500 of 2, the empty text of the null one, and the texts without an id of each other
+    assert _ids(kept) == Counter([i for i in range(80) if i % 4 or not i] + [501, None, 502])
+
+
+def test_documents_without_an_id_or_with_a_shared_one(spark, table, folder):
+    copied, alone = prose(700, 60), prose(701, 60)
+    docs = table([(None, copied), (7, copied), (None, alone), (None, alone + " more"), (None, ITEM), (9, copied + " more"), (9, prose(702, 60))])
+    kept = pipeline.one_of_each_class(spark, docs, folder)
+    assert _ids(kept) == Counter([7, None, None, 9])
+    assert prose(702, 60) in {r["text"] for r in kept.collect()}
+    assert ITEM not in {r["text"] for r in pipeline.without_leaks(spark, docs, folder).collect()}
+    assert _ids(docs) - _ids(pipeline.without_leaks(spark, docs, folder)) == Counter([None])
 
 
 def test_leaks(spark, docs, folder):
