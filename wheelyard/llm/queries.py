@@ -20,6 +20,8 @@ from wheelyard.llm.mixture import mix_sources
 from wheelyard.llm.near_duplicates import near_duplicates
 from wheelyard.llm.neighbours import nearest_neighbours
 from wheelyard.llm.quality import RuleEnsemble, learn_quality, quality_scores
+from wheelyard.llm.repeats import remove_repeats
+from wheelyard.llm.search import rank_documents
 from wheelyard.llm.shards import shard_by_metadata
 from wheelyard.session import ensure_checkpoint_dir
 
@@ -112,3 +114,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     found = shard_by_metadata(_read(spark, folder, "documents"), shard_dimensions(), shards=8)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that an earlier document holds."""
+    return remove_repeats(_read(spark, folder, "documents"), texts=False).drop("kept")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that are most like each benchmark item, to find sources of leaks."""
+    return rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=20)

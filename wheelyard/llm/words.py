@@ -38,10 +38,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased (A-Z) bytes of a text column, and the offsets of its rows; null is empty."""
+def text_bytes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a text column (A-Z lower-cased unless ``fold`` is false), and the offsets of its rows; null is empty."""
     none = pa.array([], pa.large_string())  # joining copies the rows of a slice to the start of new buffers
-    low = pc.ascii_lower(pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), ""), none]))
+    low = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), ""), none])
+    low = pc.ascii_lower(low) if fold else low
     offsets = np.frombuffer(low.buffers()[1], np.int64)[low.offset:low.offset + len(low) + 1]
     data = low.buffers()[2]
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
@@ -58,27 +59,30 @@ def slices(batch: pa.RecordBatch, text: str, most: int = 4 << 20) -> Iterator[pa
         at = to
 
 
-def _cut(data: np.ndarray, a: int, end: int) -> int:
+def _cut(data: np.ndarray, a: int, end: int, letters: np.ndarray) -> int:
     """End of a block from ``a`` that divides no word."""
     size = _BLOCK
     while a + size < end:
-        gaps = np.flatnonzero(~_IS_WORD[data[a:a + size]])
+        gaps = np.flatnonzero(~letters[data[a:a + size]])
         if len(gaps):
             return a + int(gaps[-1]) + 1
         size *= 2
     return end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a text column in order, and the row that holds it."""
-    data, offsets = text_bytes(texts)
+def word_hashes(texts: pa.Array, letters: np.ndarray = _IS_WORD, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a text column in order, and the row that holds it.
+
+    ``letters`` tells of each of the 256 bytes whether words hold it.
+    """
+    data, offsets = text_bytes(texts, fold)
     hashes, rows = [], []
     inverse = pow(_BASE, -1, 1 << 64)
     a, end = int(offsets[0]), int(offsets[-1])
     while a < end:
-        b = _cut(data, a, end)
+        b = _cut(data, a, end, letters)
         block = data[a:b]
-        inside = _IS_WORD[block]
+        inside = letters[block]
         before, after = np.zeros(b - a, bool), np.zeros(b - a, bool)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         edges = offsets[(offsets > a) & (offsets < b)] - a
@@ -96,6 +100,19 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(rows)
 
 
+def window_hashes(words: np.ndarray, rows: np.ndarray, k: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``k`` words inside a row, and the index of its first word.
+
+    Different seeds give independent hashes.
+    """
+    n = max(len(words) - k + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for j, factor in enumerate(_power_table(_BASE + 2 * seed, k)):
+        total += words[j:n + j] * factor
+    at = np.flatnonzero(rows[:n] == rows[len(rows) - n:])
+    return mix(total[at]), at
+
+
 def sequence_hash(words: np.ndarray, rows: np.ndarray, n_rows: int, seed: int) -> np.ndarray:
     """One hash per row over its words in order; 0 for rows without words."""
     counts = np.bincount(rows, minlength=n_rows)
