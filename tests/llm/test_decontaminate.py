@@ -30,3 +30,10 @@ def test_tiles_are_longest_first_and_never_overlap():
     tiles = greedy_tiles(item, text, np.arange(len(text)), 3)
     assert tiles == [(0, 6, 7), (7, 2, 3)]
     assert greedy_tiles(item, item, np.arange(10) * 2, 3) == []  # words that do not stand together
+
+
+def test_passages_in_scripts_without_spaces(spark, table):
+    passage = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(40))
+    docs = table([(1, f"{prose(1, 30)}\u3002{passage}\u3002{prose(2, 30)}"), (2, passage[:9]), (3, passage[::-1])])
+    items = spark.createDataFrame([(0, passage)], "item_id long, text string")
+    assert [(r["doc_id"], r["coverage"]) for r in benchmark_leaks(docs, items).collect()] == [(1, 1.0)]

@@ -16,3 +16,9 @@ def test_phrases_and_notices(table):
     assert found[6][1] == 0 and found[6][5] == "mit" and 0.6 <= found[6][6] < 1
     assert found[7][:5] == (60_000, 20_000, 0, 59_997, "gpl")
     assert scan_licences(table([])).collect() == []
+
+
+def test_rows_that_share_an_id_are_texts_of_their_own(table):
+    rows = [(1, "a general public"), (1, "b x public license"), (None, "cc by"), (None, "all rights reserved"), (2, "cc by"), (2, "cc by")]
+    found = sorted((r["doc_id"] or 0, r["n_words"], r["labels"]) for r in scan_licences(table(rows)).collect())
+    assert found == [(0, 2, "cc-by"), (0, 3, "reserved"), (1, 3, ""), (1, 4, ""), (2, 2, "cc-by"), (2, 2, "cc-by")]

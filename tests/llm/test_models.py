@@ -2,10 +2,12 @@
 
 import random
 
-import pytest
+import numpy as np
+import pyarrow as pa
 
 from conftest_llm import prose
 from wheelyard.llm.languages import identify_languages, learn_languages
+from wheelyard.llm import quality
 from wheelyard.llm.quality import drop_poor, learn_quality, quality_scores, rules_of
 
 SYLLABLES = {"aa": ["ka", "lo", "mi"], "bb": ["stra", "öl", "gen"], "cc": ["ka", "öl", "zu"]}
@@ -27,8 +29,20 @@ def test_languages(spark, table):
     assert found[100] == found[101] == found[102] == ("und", 0.0)
     assert found[103][0] in langs and found[105][0] in langs and found[104][0] == "bb" and found[None][0] == "aa"
     assert all(0 <= s <= 1 for _, s in found.values())
-    with pytest.raises(ValueError):
-        learn_languages(spark.createDataFrame([(None, None)], "text string, lang string"))
+
+
+def test_no_labelled_text_gives_no_language(spark, table):
+    model = learn_languages(spark.createDataFrame([(None, None), (None, "aa"), ("text", None)], "text string, lang string"))
+    assert [tuple(r) for r in identify_languages(table([(1, "text")]), model).collect()] == [(1, "und", 0.0)]
+    assert identify_languages(table([]), model).collect() == []
+
+
+def test_a_hundred_languages(spark, table):
+    alphabet = [chr(0x4E00 + i) for i in range(300)]
+    rows = [("".join(random.Random(i * 7 + j).choices(alphabet[3 * i:3 * i + 3], k=60)), f"l{i:03}") for i in range(100) for j in range(3)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify_languages(table([(i, "".join(alphabet[3 * i:3 * i + 3]) * 9) for i in range(100)]), model).collect()
+    assert {(r["doc_id"], r["lang_pred"]) for r in found} == {(i, f"l{i:03}") for i in range(100)}
 
 
 def poor(seed):
@@ -70,3 +84,18 @@ def test_rules_are_paths():
      Predict: 1.0"""
     assert rules_of(forest) == [(("chars", "<=", 1.5),), (("chars", "<=", 1.5), ("upper", "<=", 0.25)),
                                 (("chars", "<=", 1.5), ("upper", ">", 0.25)), (("chars", ">", 1.5),)]
+
+
+def test_equal_texts_with_mixed_labels_give_the_share_of_good_ones(spark, table):
+    model = learn_quality(*labelled(spark, table, [("the same text", int(i % 4 > 0)) for i in range(40)]))
+    assert model.rules == [] and abs(quality_scores(table([(1, "x")]), model).first()["score"] - 0.75) < 0.02
+    nothing = learn_quality(*labelled(spark, table, []))
+    assert quality_scores(table([(1, "x")]), nothing).first()["score"] == 0.5
+
+
+def test_statistics_do_not_depend_on_blocks(monkeypatch):
+    texts = pa.array([prose(1, 50) + "\nline | two\nline | two\n", None, "", "\n\n", "A1 $$$\t" * 9, "last"])
+    whole = quality.text_statistics(texts)
+    assert whole["distinct_lines"].tolist()[:4] == [2 / 3, 0, 0, 0.5]
+    monkeypatch.setattr(quality, "_BLOCK", 7)
+    assert all(np.array_equal(whole[s], v) for s, v in quality.text_statistics(texts).items())

@@ -85,3 +85,8 @@ def test_shards_hold_every_row_once(spark, docs, folder):
 def test_empty_table(spark, docs, folder):
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_mixture_of_documents_without_an_id_keeps_to_its_budget(spark, table, folder):
+    docs = table([(None, prose(i, 60)) for i in range(200)])
+    assert abs(pipeline.mixture(spark, docs, folder).count() - 160) <= 1

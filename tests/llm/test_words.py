@@ -33,3 +33,14 @@ def test_shingles_stay_inside_a_row():
     found, of = words.shingles(*words.word_hashes(pa.array(["a b c d", "e f", "", "a b c"])), 4, 3)
     assert of.tolist() == [0, 0, 1, 3]
     assert found[0] == found[3] and len(np.unique(found)) == 3
+
+
+def test_comparable_texts_in_any_script(spark):
+    from pyspark.sql import functions as F
+
+    from wheelyard.llm.words import comparable
+
+    rows = [("\u201cone\u201d\u2014two\u00a0three",), ("\u65e5\u672c\u8a9e\u3002ok",), ("\u2026",), (None,), ("plain, text",)]
+    found = [r[0] for r in spark.createDataFrame(rows, "text string").select(comparable(F.col("text"))).collect()]
+    assert [t and t.split() for t in found] == [["one", "two", "three"], ["\u65e5", "\u672c", "\u8a9e", "ok"], ["\u2026"], None,
+                                                ["plain,", "text"]]

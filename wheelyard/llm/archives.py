@@ -29,6 +29,7 @@ _RECORD_ID = re.compile(r"<urn:x-page:(-?\d+)>")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Payload-Digest", "Content-Length")
 _SAMPLE = 200  # records that a dictionary is made from
+_ARCHIVE_BYTES = 1 << 30  # text of the pages in one archive
 
 
 def _header_value(text: str) -> str:
@@ -85,8 +86,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     it.  Rows that repeat that id are stored too.  Rows without an id are left
     out, as a record needs a name.
     """
+    # an archive holds what one task writes and is read back as one value
+    size, usual = pages.agg(F.sum(F.octet_length(html_col))).first()[0] or 0, int(
+        pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = pages.select(F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.sha1(F.coalesce(F.col(html_col), F.lit("")).cast("binary")).alias("digest")).where("page is not null")
+    if size > usual * _ARCHIVE_BYTES:
+        rows = rows.repartition(-(-size // _ARCHIVE_BYTES), "page", "digest")
     long = rows.select("page", "digest").where(F.coalesce(F.octet_length("html"), F.lit(0)) >= least_bytes)
     first = long.groupBy("digest").agg(F.min("page").alias("first"))
     # only ids and digests meet here, so many copies of one page are light; the pages move once, by their id

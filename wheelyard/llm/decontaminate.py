@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wheelyard.llm.words import lists, shingles, slices, word_hashes
+from wheelyard.llm.words import comparable, lists, shingles, slices, word_hashes
 from wheelyard.session import cut_lineage
 
 FILTER_BITS = 22  # the filter has 2 ** 22 bits: half a megabyte
@@ -166,13 +166,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     or empty texts, match nothing.  Repeated rows count once; rows without an
     id, and items without one, take no part.
     """
-    item = cut_lineage(items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
+    item = cut_lineage(items.select(F.col(item_col).cast("long").alias("item"), comparable(F.col(item_text_col)).alias("text"))
                        .where("item is not null").distinct()
                        .mapInArrow(_item_words(k), "item long, words array<long>, seeds array<long>")
                        .where(F.size("words") > 0))
     seeds = item.select("item", F.size("words").alias("n"), F.explode("seeds").alias("seed"))
     suspects = cut_lineage(
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+        docs.select(F.col(id_col).cast("long").alias("id"), comparable(F.col(text_col)).alias("text")).where("id is not null")
         .mapInArrow(_suspects(k, _filter(seeds)), "id long, seeds array<long>, words array<long>, places array<long>"))
     shared = suspects.select("id", F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
     # each seed of the item covers at most k of its words: fewer seeds than this can't reach the coverage

@@ -20,7 +20,6 @@ from wheelyard.llm.words import mix, slices, text_bytes
 
 N = 4  # bytes in an n-gram
 CELLS = 1 << 18
-MOST_LANGUAGES = 64
 _BLOCK = 1 << 20
 # one byte for everything that is no letter, so that an n-gram can mark where a word begins or ends
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -56,7 +55,10 @@ def _cells(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Cells with one bit per language, and how often each language answers by chance."""
+    """Cells with one bit per language, and how often each language answers by chance.
+
+    ``cells`` has a row of 64-bit words for every 64 languages.
+    """
 
     languages: list[str]
     cells: np.ndarray
@@ -67,27 +69,29 @@ class LanguageFilter:
     def of(cls, profiles: dict[str, dict[int, int]]) -> LanguageFilter:
         """From the n-grams of each language, with their counts as share of 2 ** 32 of its text."""
         languages = sorted(profiles)
-        cells = np.zeros(CELLS, np.uint64)
-        for bit, language in enumerate(languages):
+        cells = np.zeros((-(-len(languages) // 64), CELLS), np.uint64)
+        for i, language in enumerate(languages):
             for at in _cells(np.array(list(profiles[language]), np.uint32)):
-                cells[at] |= np.uint64(1 << bit)
-        filled = np.array([((cells >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(languages))])
+                cells[i // 64][at] |= np.uint64(1 << i % 64)
+        filled = np.array([((cells[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))])
         shares = np.array([sum(profiles[x].values()) / 2 ** 32 for x in languages])
         return cls(languages, cells, filled ** 2, np.maximum(shares, 1e-9))
 
     def decide(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (share of the winner among all languages) of each text."""
         n = len(texts)
+        if not self.languages:
+            return ["und"] * n, np.zeros(n)
         known, total = np.zeros((n, len(self.languages))), np.zeros(n)
         for gram, row in _grams(texts):
             a, b = _cells(gram)
-            both = self.cells[a] & self.cells[b]
+            both = [word[a] & word[b] for word in self.cells]
             start = np.flatnonzero(np.diff(row, prepend=-1))
             if len(start):
                 total[row[start]] += np.diff(start, append=len(row))
-                for bit in range(len(self.languages)):
-                    answers = (both >> np.uint64(bit)) & np.uint64(1)
-                    known[row[start], bit] += np.add.reduceat(answers, start)
+                for i in range(len(self.languages)):
+                    answers = (both[i // 64] >> np.uint64(i % 64)) & np.uint64(1)
+                    known[row[start], i] += np.add.reduceat(answers, start)
         true = np.maximum(known - total[:, None] * self.by_chance, 0) / (1 - self.by_chance) / self.coverage
         best = true.argmax(axis=1)
         every = true.sum(axis=1)
@@ -113,15 +117,13 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     It learns from about ``sample_rows`` rows of each language (all, if
     fewer), chosen by a hash of the text.  Rows without a text or language are
-    left out.  At most 64 languages can be told apart; more raise an error.
+    left out; without any other the model knows no language and answers ``und``.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         "text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).limit(MOST_LANGUAGES + 1).collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+        return LanguageFilter.of({})
     share = F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(min(1.0, sample_rows / n)))])
     some = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
     counts = some.mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -129,7 +131,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= grams)
     profiles: dict[str, dict[int, int]] = {}
-    for r in top.collect():  # at most `grams` rows for each of 64 languages
+    for r in top.collect():  # at most `grams` rows for each language
         profiles.setdefault(r["lang"], {})[r["gram"]] = int(r["n"] / totals[r["lang"]] * 2 ** 32)
     return LanguageFilter.of(profiles)
 

@@ -62,8 +62,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     joined by commas.  ``score`` is the covered share of the best template.
     Diagonals up to ``slack`` words apart belong to one span.
 
-    A null text has no words.  Rows that share an id count as one text, whose
-    places are those of all its rows.
+    A null text has no words.  Every row is a text of its own, also where rows
+    share an id or have none.
     """
     spark = docs.sparkSession
     pairs = [(n, t.label, t.exact, len(w) - 1, i, w[i], w[i + 1])
@@ -71,7 +71,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     places = spark.createDataFrame(
         pairs, "template int, label string, exact boolean, length int, at int, t0 string, t1 string").withColumn(
         "hash", F.xxhash64("t0", "t1"))
-    text = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
+    text = docs.select(row.alias("id"), words_of(F.col(text_col)).alias("words"))
     grams = text.select("id", F.size("words").alias("n_words"), F.posexplode_outer(
         F.arrays_zip(F.col("words").alias("w0"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("w1"))
     ).alias("pos", "gram")).select("id", "n_words", "pos", F.col("gram.w0").alias("w0"), F.col("gram.w1").alias("w1"))
@@ -97,9 +98,10 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     def labels(of: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(of, F.col("label")))), ",")
 
-    return found.groupBy("id").agg(
+    scanned = found.groupBy("id").agg(
         F.max("n_words").cast("long").alias("n_words"), F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         labels(base).alias("base_labels"), labels(F.col("holds")).alias("labels"),
-        F.max(F.when(F.col("holds"), F.col("share")).otherwise(0.0)).alias("score")).withColumnRenamed("id", id_col)
+        F.max(F.when(F.col("holds"), F.col("share")).otherwise(0.0)).alias("score"))
+    return scanned.select(F.col("id.id").alias(id_col), *scanned.columns[1:])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheelyard.llm.components import connected_components
-from wheelyard.llm.words import lists, mix, sequence_hash, shingles, slices, text_bytes, word_hashes
+from wheelyard.llm.words import comparable, lists, mix, sequence_hash, shingles, slices, text_bytes, word_hashes
 from wheelyard.session import cut_lineage
 
 LEVELS = 3
@@ -206,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and no links.
     """
     runs = runs_for(recall, threshold)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn(
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), comparable(F.col(text_col)).alias("text")).withColumn(
         "exact", F.xxhash64("text"))
     signed = cut_lineage(rows.where("id is not null").mapInArrow(
         _signatures(k, runs), "id long, exact long, k1 long, k2 long, paths array<long>"))

@@ -24,6 +24,7 @@ from wheelyard.session import cut_lineage
 
 STATISTICS = ("chars", "word_length", "upper", "digit", "symbol", "bar", "space", "distinct_words", "distinct_lines",
               "line_words")
+_BLOCK = 1 << 20
 _KINDS = {"upper": range(65, 91), "digit": range(48, 58), "symbol": b"#$%&*+<=>@\\^_`{}~!", "bar": b"|/;", "space": b" \t\r\n"}
 
 
@@ -44,29 +45,34 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     offsets = np.frombuffer(raw.buffers()[1], np.int64)[:n + 1]
     data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[:offsets[-1]]
     size = np.diff(offsets)
-    row = np.repeat(np.arange(n), size)
     words, of = word_hashes(texts)
     n_words = np.bincount(of, minlength=n)
     out = {"chars": np.log1p(size)}
     kinds = np.zeros(256, np.uint8)
     for i, members in enumerate(_KINDS.values(), 1):
         kinds[list(members)] = i
-    kind = np.bincount(row * 8 + kinds[data], minlength=8 * n).reshape(n, 8)
+    # a line is hashed by the sum of its bytes' hashes, weighted by their place in it
+    breaks = np.flatnonzero(data == 10)
+    starts = np.unique(np.concatenate([offsets[:-1][size > 0], breaks[breaks + 1 < len(data)] + 1]))
+    hashed, kind = np.zeros(len(starts), np.uint64), np.zeros(8 * n, np.int64)
+    for a in range(0, len(data), _BLOCK):
+        block = data[a:a + _BLOCK]
+        b = a + len(block)
+        row = np.repeat(np.arange(n), np.diff(np.clip(offsets, a, b)))
+        kind += np.bincount(row * 8 + kinds[block], minlength=8 * n)
+        lo, hi = np.searchsorted(starts, a, "right") - 1, np.searchsorted(starts, b)
+        at = np.maximum(starts[lo:hi], a)
+        place = (np.arange(a, b) - np.repeat(starts[lo:hi], np.diff(at, append=b))).astype(np.uint64)
+        hashed[lo:hi] += np.add.reduceat((block.astype(np.uint64) + np.uint64(1)) * (
+            (place * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)), at - a)
+    kind = kind.reshape(n, 8)
     for i, name in enumerate(_KINDS, 1):
         out[name] = kind[:, i] / np.maximum(size, 1)
     out["word_length"] = (size - kind[:, 3:6].sum(axis=1)) / np.maximum(n_words, 1)
     out["distinct_words"] = _distinct_share(words, of, n)
-    # a line is hashed by the sum of its bytes' hashes, weighted by their place in it
-    breaks = np.flatnonzero(data == 10)
-    starts = np.unique(np.concatenate([offsets[:-1][size > 0], breaks[breaks + 1 < len(data)] + 1]))
-    if len(starts):
-        place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-        hashed = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * ((place.astype(np.uint64) * np.uint64(2) + np.uint64(1))
-                                                                           * np.uint64(0x9E3779B97F4A7C15)), starts)
-        out["distinct_lines"] = _distinct_share(hashed, row[starts], n)
-        out["line_words"] = n_words / np.maximum(np.bincount(row[starts], minlength=n), 1)
-    else:
-        out["distinct_lines"] = out["line_words"] = np.zeros(n)
+    of_line = np.searchsorted(offsets, starts, "right") - 1
+    out["distinct_lines"] = _distinct_share(hashed, of_line, n)
+    out["line_words"] = n_words / np.maximum(np.bincount(of_line, minlength=n), 1)
     return out
 
 
@@ -135,7 +141,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Fit the rules on about ``sample_rows`` labelled texts (all, if fewer), chosen by a hash of their id.
 
     Labels other than 0 and 1 are left out; an id with both counts as 0.  If
-    all labels are equal the ensemble has no rule and gives that label's share.
+    all labels are equal, or no statistic tells them apart, the ensemble has no
+    rule and gives the share of good texts.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where(
         "id is not null and label in (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
@@ -146,12 +153,15 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     found = cut_lineage(with_statistics(some, [F.col("label")], "text").withColumn(
         "statistics", array_to_vector(F.array(*STATISTICS))))
     counts = found.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("good")).first()
-    if counts["good"] in (None, 0.0, 1.0):
-        return RuleEnsemble([], 0.0 if counts["good"] is None else float(np.log((counts["n"] * counts["good"] + 0.5) / (
-            counts["n"] * (1 - counts["good"]) + 0.5))))
+    good = (counts["good"] or 0.0) * counts["n"]
+    constant = RuleEnsemble([], float(np.log((good + 0.5) / (counts["n"] - good + 0.5))))
+    if good in (0, counts["n"]):
+        return constant
     forest = RandomForestClassifier(featuresCol="statistics", labelCol="label", numTrees=trees, maxDepth=depth,
                                     featureSubsetStrategy="onethird", seed=5).fit(found)
     rules = rules_of(forest.toDebugString)
+    if not rules:
+        return constant
     # texts that fulfil the same rules are one weighted row
     held = found.groupBy("label", F.array(*[holds(r).cast("double") for r in rules]).alias("held")).agg(
         F.count(F.lit(1)).cast("double").alias("n"))

@@ -21,7 +21,7 @@ from wheelyard.session import cut_lineage
 
 _BINS = 1024
 _FINE = 0.002  # a range with this share of a node's bytes needs no further pass
-_WIDEST = (1 << 20) - 1  # largest value of a dimension; leaves 32 bits of a double to order equal values
+_PLACES = 10 ** 12  # places among points of equal dimensions
 
 
 def _medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -32,8 +32,10 @@ def _medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
     state = nodes.select("node", "total", "goal", "lo", "hi", F.lit(0).cast("long").alias("below"))
     done = None
     while True:
-        bins = F.least(F.lit(_BINS - 1), F.floor((F.col("key") - F.col("lo")) / F.greatest(F.col("hi") - F.col("lo"), F.lit(1e-300)) * _BINS))
-        sums = points.join(state, "node").where("key >= lo and key <= hi").groupBy(
+        along = (F.col("key") - F.col("lo")).cast("double") / F.greatest(F.col("hi") - F.col("lo"), F.lit(1)).cast("double")
+        bins = F.least(F.lit(_BINS - 1), F.floor(along * _BINS))
+        # one row for each node, and no more nodes than shards: points stay where they are and are summed first
+        sums = points.join(F.broadcast(state), "node").where("key >= lo and key <= hi").groupBy(
             "node", "total", "goal", "below", bins.alias("bin")).agg(
             F.sum("bytes").alias("bytes"), F.min("key").alias("lo"), F.max("key").alias("hi"))
         upto = F.col("below") + F.sum("bytes").over(Window.partitionBy("node").orderBy("bin"))
@@ -53,25 +55,26 @@ def _medians(points: DataFrame, nodes: DataFrame) -> DataFrame:
 def kd_leaves(points: DataFrame, dims: list[str], shards: int) -> DataFrame:
     """Add ``shard`` to points (dims, place, bytes): leaves of the tree from left to right.
 
-    ``place``, from 0 to 1, puts points of equal dimensions in order.
+    ``place``, from 0 to 10 ** 12 - 1, puts points of equal dimensions in order.
     """
-    spread = points.agg(*[F.greatest(F.max(d) - F.min(d), F.lit(1)).alias(d) for d in dims]).first()
+    spread = points.agg(*[F.greatest(F.max(d).cast("double") - F.min(d), F.lit(1.0)).alias(d) for d in dims]).first()
     tree = points.withColumn("node", F.lit(0)).withColumn("leaves", F.lit(shards))
     depth = (shards - 1).bit_length()
     for _ in range(depth):
         # a node is named by its first shard and holds `leaves` shards
         open_nodes = tree.where("leaves > 1")
-        widths = F.array(*[F.struct(((F.max(d) - F.min(d)) / F.lit(float(spread[d] or 1))).alias("width"),
+        widths = F.array(*[F.struct(((F.max(d).cast("double") - F.min(d)) / F.lit(float(spread[d] or 1))).alias("width"),
                                     F.lit(-i).alias("at")) for i, d in enumerate(dims)])
         widest = cut_lineage(open_nodes.groupBy("node").agg(
             F.sum("bytes").alias("total"), F.max("leaves").alias("n"), (-F.array_max(widths)["at"]).alias("dim")))
-        key = F.element_at(F.array(*[F.col(d).cast("double") for d in dims]), F.col("dim") + 1) + F.col("place")
-        keyed = open_nodes.join(widest.select("node", "dim"), "node").select("node", key.alias("key"), "bytes")
+        key = F.element_at(F.array(*[F.col(d).cast("decimal(19,0)") for d in dims]), F.col("dim") + 1)
+        key = (key * F.lit(_PLACES).cast("decimal(13,0)") + F.col("place")).cast("decimal(38,0)")
+        keyed = open_nodes.join(F.broadcast(widest.select("node", "dim")), "node").select("node", key.alias("key"), "bytes")
         ranges = keyed.groupBy("node").agg(F.min("key").alias("lo"), F.max("key").alias("hi"))
         cuts = _medians(keyed, ranges.join(widest, "node").withColumn("goal", F.col("total") * F.floor(F.col("n") / 2) / F.col("n")))
         left = F.floor(F.col("leaves") / 2).cast("int")
         goes_left = (key < F.col("cut")) | ((key == F.col("cut")) & F.col("cut_in"))
-        tree = cut_lineage(tree.join(cuts.join(widest.select("node", "dim"), "node"), "node", "left").withColumn(
+        tree = cut_lineage(tree.join(F.broadcast(cuts.join(widest.select("node", "dim"), "node")), "node", "left").withColumn(
             "right", (F.col("leaves") > 1) & ~goes_left).select(
             *points.columns, F.when(F.col("right"), F.col("node") + left).otherwise(F.col("node")).alias("node"),
             F.when(F.col("leaves") == 1, 1).when(F.col("right"), F.col("leaves") - left).otherwise(left).alias("leaves")))
@@ -84,7 +87,7 @@ def shard_by_metadata(docs: DataFrame, dims: Mapping[str, Column], shards: int =
 
     ``size`` is the UTF-8 bytes of the text plus 1; a null text has no bytes
     and the checksum 0.  ``dims`` are whole numbers from 0, taken from columns
-    of ``docs``; null counts as 0, and values above 2 ** 20 - 1 as that.  ``slot``
+    of ``docs``; null and negative values count as 0.  ``slot``
     numbers the rows of a shard from 0 without gaps.  Repeated rows keep a
     place each.
     """
@@ -92,7 +95,7 @@ def shard_by_metadata(docs: DataFrame, dims: Mapping[str, Column], shards: int =
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit("").cast("binary"))
     rows = cut_lineage(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("checksum"),
-        *[F.greatest(F.lit(0), F.least(F.lit(_WIDEST), F.coalesce(c.cast("long"), F.lit(0)))).cast("int").alias(n)
+        *[F.greatest(F.lit(0).cast("long"), c.cast("long")).alias(n)
           for n, c in zip(names, dims.values())]))
     total = rows.agg(F.sum("size")).first()[0] or 0
     point = ["checksum", "size", *names]
@@ -101,8 +104,7 @@ def shard_by_metadata(docs: DataFrame, dims: Mapping[str, Column], shards: int =
     # only texts above a tenth of a shard have more than one piece: fewer than 10 * shards
     dealt = cut_lineage(rows.join(F.broadcast(heavy.where("pieces > 1")), point, "left").withColumn(
         "piece", F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1)))).drop("pieces"))
-    # 20 bits of the checksum, then 10 of the piece: with 20 of a dimension they fit a double
-    place = (F.floor(F.col("checksum") / 4096) + F.col("piece") / 1024.0) / F.lit(2.0 ** 20)
+    place = F.pmod(F.xxhash64("checksum", "piece"), F.lit(_PLACES))
     points = cut_lineage(dealt.groupBy(*point, "piece").agg(F.sum("size").alias("bytes")).withColumn("place", place))
     where = kd_leaves(points, names, shards).select(*point, "piece", "shard")
     parts = F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -21,6 +23,22 @@ _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _OF_BYTE = np.random.default_rng(7).integers(1, _MASK, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
+# punctuation, symbols and spaces beyond ASCII
+_BETWEEN = r"[\x{80}-\x{10FFFF}&&[\p{P}\p{S}\p{Z}\p{C}]]+"
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts that put no spaces between words
+_UNSPACED = (r"([\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}"
+             r"\x{20000}-\x{3FFFF}])")
+
+
+def comparable(text: Column) -> Column:
+    """Text whose words :func:`word_hashes` finds in any script.
+
+    Punctuation and spaces beyond ASCII become blanks, and each character of a
+    script without spaces is a word.  A text without any word stays as it is.
+    """
+    spaced = F.regexp_replace(F.regexp_replace(text, _BETWEEN, " "), _UNSPACED, " $1 ")
+    return F.when(spaced.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), spaced).otherwise(text)
+
 
 def _power_table(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
