@@ -53,13 +53,16 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of the source mixture, each at most once.
+    """Documents of the source mixture, each row at most once.
 
-    Rows that share an id are one document, and so are those without an id.
+    Rows without an id, and different texts under one id, are documents of their own.
     """
-    chosen = mix_sources(docs, settings.source_tree(), settings.WEIGHTS, share=0.8, epochs=1).select(
-        F.col("doc_id").alias("chosen")).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+    keyed = docs.withColumn("__key", _key())
+    chosen = mix_sources(keyed, settings.source_tree(), settings.WEIGHTS, share=0.8, epochs=1, id_col="__key").groupBy(
+        "__key").agg(F.count(F.lit(1)).alias("__n"))
+    # of rows that repeat an id and text as many stay as were chosen
+    turn = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return keyed.join(chosen, "__key").withColumn("__turn", turn).where("__turn <= __n").select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
