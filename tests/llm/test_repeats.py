@@ -43,8 +43,9 @@ def sample():
 
 
 def test_equals_brute_force(spark, table):
-    rows = sample()
-    for parts in (1, 5):
+    every = sample()
+    alone = [r for r in every if r[0] is not None and r[0] != 72]
+    for parts, rows in ((1, every), (5, every), (3, alone)):
         found = repeats.remove_repeats(table(rows).repartition(parts), window=13).collect()
         assert sorted((tuple(r) for r in found), key=str) == brute(rows, 13)
 

@@ -29,7 +29,8 @@ from wheelyard.session import cut_lineage
 
 _WHITE = b" \t\n\v\f\r"
 _LETTERS = np.array([b not in _WHITE for b in range(256)])
-_BYTES = 16 << 20  # text whose edges one task holds at a time
+_BYTES = 8 << 20  # text that one task takes at a time
+_PART_BYTES = 16 << 20  # text whose edges meet in one part
 _LAST = (1 << 63) - 1  # stands for a missing id: such documents are nobody's source
 _CHECK = (1 << 62) - 1
 
@@ -131,7 +132,7 @@ def repeated_paths(docs: DataFrame, window: int) -> DataFrame:
     A path of n windows covers n + ``window`` - 1 words from word ``start``.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(8, -(-size // _BYTES))
+    parts = max(8, -(-size // _PART_BYTES))
     edges = docs.mapInArrow(_edges(window, parts), _BLOCKS)
     found = edges.groupBy("part").applyInArrow(_sources(parts), _BLOCKS)
     return found.groupBy("part").applyInArrow(_paths, _PATHS)
@@ -236,8 +237,10 @@ def remove_repeats(docs: DataFrame, key_col: str = "doc_id", text_col: str = "te
     words.  Rows that share an id are no source of each other; rows without an
     id come after all others and are no source.
     """
-    plain = docs.select(F.xxhash64(key_col, text_col).alias("key"), F.col(key_col).cast("long").alias("id"),
-                        F.col(text_col).alias("text"))
+    plain = docs.select(F.col(key_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # ids name the texts if no text lacks or shares one; they pack better than hashes
+    shared = plain.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("id is null or n > 1")
+    plain = plain.withColumn("key", F.col("id") if shared.isEmpty() else F.xxhash64("id", "text")).select("key", "id", "text")
     paths = cut_lineage(repeated_paths(plain, window))
     found = cut_lineage(_removed(plain, paths, window, texts))
     wrong = _wrong(paths, found, window)
