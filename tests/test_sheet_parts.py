@@ -86,3 +86,24 @@ def test_wide_row(cells):
     (row,) = intake.wide_intake(cells, PATTERNS).collect()
     assert (row["axis_number11"], row["right_wheel_rim11"], row["right_wheel_rim12"]) == ("0123", "62", "0")
     assert (row["left_frame1_number"], row["beam1_year"], row["beam2_manufacturer"], row["beam2_number"]) == ("900", "0", "0007", None)
+
+
+def test_sections_and_wide_row_of_an_odd_sheet(spark):
+    """A made-up sheet with repeated, empty and misplaced rows."""
+    sheet = [("05.02.2020 inquiry 7", None, None), ("Carriage No 77", None, None), (None, "1", "2"), ("Part 1", None, None),
+             ("Work type", None, None), ("Work site", "Yard", None), ("Work date", "30.02.2020", None),
+             ("Part 2", None, None), ("Work type", "Later (5)", None), ("Work site", "Yard (7)", None), ("Work date", " ", None),
+             ("Part 3", None, None), ("Axle number", "outside", "outside"), ("Truck 02", None, None), ("1. Wheel sets", None, None),
+             ("Axle number", None, "0"), ("Axle number", "5", "6"), ("Left rim", "", "thin"), ("", "7", "8"), ("1. Wheel sets", None, None),
+             ("Axle year", "1999", None)]
+    rows = [("odd", i, a, None, c, d, None) for i, (a, c, d) in enumerate(sheet, start=1)]
+    cells = spark.createDataFrame(rows, "source_file string, id long, a string, b string, c string, d string, e string")
+    assert _rows(intake.sheet_sections(cells, PATTERNS)) == [
+        ("odd", 1, None, None, "30.02.2020", "Yard", None, "05.02.2020"), ("odd", 2, "Later", "05", " ", "Yard", "0007", "05.02.2020")]
+    assert intake.section_reconcile(intake.sheet_sections(cells, PATTERNS)).count() == 0
+    values = {(r["id"], r["param"]): r["value"] for r in intake.sheet_params_with_id(cells, PATTERNS).collect()}
+    assert (13, "axis_number21") not in values and values[16, "axis_number22"] == "0" and values[17, "axis_number21"] == "5"
+    header = spark.createDataFrame([("odd",) + (None,) * 8], ", ".join(
+        f"{c} {'int' if c.endswith('build_year') else 'string'}" for c in intake.HEADER_COLUMNS))
+    (wide,) = intake.widen(header, intake.sheet_params_with_id(cells, PATTERNS)).collect()
+    assert (wide["axis_number21"], wide["axis_number22"], wide["axis_year21"], wide["axis_number11"]) == ("0", "0", "1999", None)

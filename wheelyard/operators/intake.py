@@ -338,13 +338,6 @@ def widen(headers: DataFrame, params: DataFrame) -> DataFrame:
     return headers.join(wide, "source_file", "left").select(*HEADER_COLUMNS, *WIDE_PARAMS)
 
 
-def label_classify(cells: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Every sheet row with each mapping key whose pattern its label matches (NULL key if none)."""
-    hits = F.filter(F.array(*[F.when(matches(F.col("a"), patterns, k), F.lit(k)) for k in sorted(patterns)]),
-                    lambda x: x.isNotNull())
-    return cells.select("source_file", "id", "a", F.explode_outer(hits).alias("key"))
-
-
 def mapping_check(mapping_rules: DataFrame, is_valid_pattern) -> DataFrame:
     """Problems of the label pattern table: missing or repeated keys and unusable patterns.
 
@@ -461,6 +454,15 @@ def _visit_columns() -> list[Column]:
     return cols
 
 
+# parameters of a sheet in the order of the visit columns that hold them
+SHEET_VALUES = (
+    *[f"{k}{t}{s}" for t in ("1", "2") for s in ("1", "2")
+      for k in ("axis_number", "axis_year", "axis_manufacturer", "right_wheel_rim", "left_wheel_rim", "right_wheel_ridge", "left_wheel_ridge")],
+    *[f"{part}_{k}" for t in ("1", "2") for part in (f"right_frame{t}", f"left_frame{t}", f"beam{t}")
+      for k in ("number", "year", "manufacturer")],
+)
+
+
 def new_visits_with_file(remaining: DataFrame, numbers: DataFrame | None, visits: DataFrame) -> DataFrame:
     """Visit rows from the remaining intake that the history lacks (with their source file).
 
@@ -483,6 +485,28 @@ def new_visits_with_file(remaining: DataFrame, numbers: DataFrame | None, visits
     return rows.join(known, cond, "left_anti")
 
 
+def sheet_corrections(wide: DataFrame, visits: DataFrame) -> DataFrame:
+    """Component values of sheets that differ from those of the stored visit that the sheet repeats.
+
+    A value that the sheet lacks (null or '0') never differs.  Values are compared as text.
+    """
+    columns = _visit_columns()
+    names = [c for c in visits.columns if c not in VISIT_OUTPUT and c in wide.select(*columns).columns]
+    sources = dict(zip(wide.select(*columns).columns, SHEET_VALUES))
+    sheet = wide.select(
+        "source_file", lead_int("carriage_number").alias("carriage_code"), F.col("last_maintenance_date").alias("repair_date"),
+        lead_int("last_maintenance_type").alias("type"), lead_int("last_maintenance_factory").alias("site"),
+        F.struct(*columns).alias("new"), F.struct(*[(F.coalesce(F.col(sources[n]), F.lit("0")) != "0").alias(n) for n in names]).alias("given"))
+    stored = visits.select("carriage_code", "repair_date", lead_int("repair_type").alias("type"), lead_int("factory").alias("site"),
+                           "order_number", F.struct(*names).alias("old"))
+    # sheets are few beside the history: it is cut to their carriages before rows meet
+    pairs = stored.join(sheet.distinct(), ["carriage_code", "repair_date", "type", "site"])
+    values = F.array(*[F.when(F.col(f"given.{n}") & ~F.col(f"old.{n}").eqNullSafe(F.col(f"new.{n}")), F.struct(
+        F.lit(n).alias("column_name"), F.col(f"old.{n}").cast("string").alias("stored_value"),
+        F.col(f"new.{n}").cast("string").alias("sheet_value"))) for n in names])
+    return pairs.select("source_file", "order_number", F.inline(F.filter(values, lambda v: v.isNotNull()))).distinct()
+
+
 def new_factories(remaining: DataFrame, factories: DataFrame) -> DataFrame:
     """Site codes of the new intake that the site register lacks, with a name."""
     known = factories.select(lead_int("factory_code").alias("site")).where(F.col("site").isNotNull()).distinct()

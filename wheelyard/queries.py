@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wheelyard.functions import dims
 from wheelyard.session import cut_lineage, ensure_checkpoint_dir, temporary_stages
-from wheelyard.operators import changes, intake, registers, reports, slots, stats, stays, visits, wheelsets
+from wheelyard.operators import changes, exposure, identities, intake, registers, reports, rules, slots, stats, stays, visits, wear, wheelsets
 from wheelyard.plans.load import LoadResult, load_sheets, with_codes, write_load
 from wheelyard.plans.registers import write_edited_register, write_extended_register
 from wheelyard.sources.tables import Tables
@@ -141,6 +141,17 @@ def component_stays(spark: SparkSession, base: str) -> DataFrame:
     return stays.component_stays(_t(spark, base).repair_visits)
 
 
+def damage_trace(spark: SparkSession, base: str, carriage: int = 49999999, since: str = "2015-01-01") -> DataFrame:
+    """Carriages that damage of one carriage may have reached through moved components."""
+    return exposure.damage_trace(cut_lineage(component_stays(spark, base)), _t(spark, base).repair_visits, carriage,
+                                 dt.date.fromisoformat(since))
+
+
+def component_register(spark: SparkSession, base: str) -> DataFrame:
+    """Components of the whole fleet; serials mistyped on any carriage count for the right component."""
+    return identities.component_register(_t(spark, base).repair_visits)
+
+
 LAST_EXPORT = "2025-01-01 00:00:00"
 
 
@@ -244,6 +255,16 @@ def maker_wear_summary(spark: SparkSession, base: str) -> DataFrame:
     return wheelsets.maker_wear_summary(_wheelset_history(_t(spark, base)))
 
 
+def wheel_wear_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Wear line of every wheel rim since its last replacement, to forecast rim thickness."""
+    return wear.wheel_wear_trend(wheelsets.wheelset_sightings(_t(spark, base).repair_visits))
+
+
+def wheelset_survival(spark: SparkSession, base: str) -> DataFrame:
+    """How long wheel sets of each maker stay in service, with those still running."""
+    return wear.wheelset_survival(wheelset_lifetime(spark, base))
+
+
 # --- summaries ------------------------------------------------------------------
 
 def replacements_by_site_year(spark: SparkSession, base: str) -> DataFrame:
@@ -336,7 +357,19 @@ def wide_intake(spark: SparkSession, base: str) -> DataFrame:
 
 def label_classify(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
-    return intake.label_classify(t.sheet_cells, _patterns(t))
+    return rules.label_classify(t.sheet_cells, t.mapping_rules)
+
+
+def label_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Mapping keys proposed for sheet labels that no pattern recognises."""
+    t = _t(spark, base)
+    return rules.label_suggestions(t.sheet_cells, t.mapping_rules)
+
+
+def sheet_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Values of delivered sheets that differ from the stored visit they repeat."""
+    t = _t(spark, base)
+    return intake.sheet_corrections(intake.wide_intake(t.sheet_cells, _patterns(t)), t.repair_visits)
 
 
 def mapping_check(spark: SparkSession, base: str) -> DataFrame:
