@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -11,10 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
+from helpers import visits_df
 from wheelyard.operators.changes import component_changes
 from wheelyard.sources.tables import read_table
 from wheelyard.streaming import sheet_intake, visit_changes
-from wheelyard.streaming.state import batches
+from wheelyard.streaming.state import batches, read_parts, write_part
 
 
 def _split(spark, df, order_col, chunks, folder):
@@ -55,18 +57,25 @@ def test_visit_stream_restart_equals_batch(spark, small):
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want.select(*got.columns))
 
 
-def test_snapshots_and_replays_leave_codes_unchanged(spark, small, tmp_path):
-    visits = read_table(spark, small, "repair_visits").cache()
-    state = str(tmp_path / "state")
-    parts = [visits.where(F.pmod("order_number", F.lit(4)) == i) for i in range(4)]
-    for i, part in enumerate(parts):
-        visit_changes.process_batch(part, i, state, snapshot_every=2)
-        if i == 2:  # as after a failure before the stream noted the batch
-            visit_changes.process_batch(part, i, state, snapshot_every=2)
-    assert batches(spark, state, "visits_snapshot") == batches(spark, state, "codes_snapshot") == [1]
-    assert len(os.listdir(os.path.join(state, "visits", "batch=2"))) == 2
+def test_late_and_undated_visits_code_their_neighbours_only(spark, tmp_path):
+    """Made-up visits of one carriage: the last delivery brings one late and one undated visit."""
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=20 * i) for i in range(12)]
+    rows = [{"order_number": i, "carriage_code": 1, "repair_date_iso": d, "axis11": str(i // 3), "beam1": "7"} for i, d in enumerate(days)]
+    late = [{"order_number": 50, "carriage_code": 1, "repair_date_iso": days[5] + dt.timedelta(days=1), "axis11": "99", "beam1": None},
+            {"order_number": 51, "carriage_code": 1, "repair_date_iso": None, "repair_date": "?", "axis11": "0"}]
+    source, state, ckpt = (str(tmp_path / n) for n in ("source", "state", "ckpt"))
+    for delivery in (rows, late):
+        part = visits_df(spark, delivery)
+        part.coalesce(1).write.mode("append").parquet(source)
+        visit_changes.start_visit_change_stream(spark, source, part.schema, state, ckpt).awaitTermination()
+    again = read_parts(spark, state, "codes", after=batches(spark, state, "codes")[-2])
+    assert {r["order_number"] for r in again.collect()} == {50, 51, 0, 5, 6}
     got = visit_changes.current_codes(spark, state)
-    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(component_changes(visits).select(*got.columns))
+    want = component_changes(visits_df(spark, rows + late))
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want.select(*got.columns))
+    # a batch that ran again after a failure replaces its first result
+    write_part(again.drop("batch"), state, "codes", batches(spark, state, "codes")[-1])
+    assert oracle.rows_of_spark(visit_changes.current_codes(spark, state)) == oracle.rows_of_spark(want.select(*got.columns))
 
 
 def test_sheets_delivered_again_after_a_restart_are_known(spark, small, tmp_path):

@@ -81,6 +81,21 @@ def _neighbour_frame(visits: DataFrame, carry: tuple[str, ...] = (), digits: boo
     return framed.select("*", *cols)
 
 
+def action_columns(groups: tuple[str, ...] = tuple(GROUPS)) -> list[Column]:
+    """``{slot}_action`` from the serials of a visit and the serial arrays ``p_{group}`` and ``n_{group}`` of its neighbours."""
+    out = []
+    for g in groups:
+        raw = {}
+        for s in GROUPS[g]:
+            x = f"`{s.name}`"
+            filled = f"coalesce({x} rlike '[0-9]', false)"
+            raw[s.name] = (f"(CASE WHEN NOT {filled} THEN -1 WHEN array_contains(p_{g}, {x}) THEN 0 ELSE 1 END"
+                           f" + CASE WHEN NOT {filled} THEN -1 WHEN array_contains(n_{g}, {x}) THEN 0 ELSE 2 END)")
+        all_three = " AND ".join(f"{c} = 3" for c in raw.values())
+        out += [F.expr(f"CAST(CASE WHEN {all_three} THEN 4 ELSE {c} END AS INT)").alias(f"{name}_action") for name, c in raw.items()]
+    return out
+
+
 def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool = True,
                    ties: tuple[str, ...] = ()) -> DataFrame:
     """Per visit: visit_no, neighbours, and ``{slot}_action`` (and ``{slot}_err``) for all ten slots.
@@ -95,12 +110,9 @@ def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool
         nb = nb.select("*", *[serial_digits(s).alias(f"{s}__d") for s in SERIALS])
     out = []
     for g, slots in GROUPS.items():
-        raw = {}
         for s in slots:
             x = f"`{s.name}`"
             filled = f"coalesce({x} rlike '[0-9]', false)"
-            raw[s.name] = (f"(CASE WHEN NOT {filled} THEN -1 WHEN array_contains(p_{g}, {x}) THEN 0 ELSE 1 END"
-                           f" + CASE WHEN NOT {filled} THEN -1 WHEN array_contains(n_{g}, {x}) THEN 0 ELSE 2 END)")
             near = near_sql(f"`{s.name}__d`", "e.digits")
             per_dir = [f"(CASE WHEN array_contains({kind}_{g}, {x}) THEN 0 "
                        f"ELSE size(filter({kind}m_{g}, e -> e.has_digit AND {near})) END)"
@@ -108,9 +120,7 @@ def analyse_visits(visits: DataFrame, carry: tuple[str, ...] = (), scores: bool
             if scores:
                 out.append(F.expr(f"CAST(CASE WHEN NOT {filled} THEN 0 ELSE {per_dir[0]} + {per_dir[1]} END AS INT)")
                            .alias(f"{s.name}_err"))
-        all_three = " AND ".join(f"{c} = 3" for c in raw.values())
-        for name, c in raw.items():
-            out.append(F.expr(f"CAST(CASE WHEN {all_three} THEN 4 ELSE {c} END AS INT)").alias(f"{name}_action"))
+        out += action_columns((g,))
     return nb.select("order_number", "carriage_code", "visit_no", "prev_order_number",
                      "next_order_number", *carry, *SERIALS, *out)
 
@@ -134,7 +144,7 @@ def analysed_history(visits: DataFrame, scores: bool = True) -> DataFrame:
     return visits.drop(*computed_columns()).join(codes, "order_number")
 
 
-def _slot_rows(analysed: DataFrame, fields: list[str]) -> Column:
+def slot_rows(analysed: DataFrame, fields: list[str]) -> Column:
     """inline() argument turning the wide per-slot columns into one row per slot."""
     rows = []
     for s in SLOTS:
@@ -148,13 +158,13 @@ def _slot_rows(analysed: DataFrame, fields: list[str]) -> Column:
 def component_changes(visits: DataFrame, analysed: DataFrame | None = None) -> DataFrame:
     """One row per visit and slot with its change code."""
     a = analysed if analysed is not None else analyse_visits(visits, scores=False)
-    return a.select("order_number", "carriage_code", "visit_no", _slot_rows(a, ["action"]))
+    return a.select("order_number", "carriage_code", "visit_no", slot_rows(a, ["action"]))
 
 
 def serial_near_miss(visits: DataFrame, analysed: DataFrame | None = None) -> DataFrame:
     """One row per visit and slot with its near-miss score."""
     a = analysed if analysed is not None else analyse_visits(visits)
-    return a.select("order_number", _slot_rows(a, ["err"]))
+    return a.select("order_number", slot_rows(a, ["err"]))
 
 
 def serial_typo_candidates(visits: DataFrame) -> DataFrame:
