@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wheelyard.functions import dims
 from wheelyard.session import cut_lineage, ensure_checkpoint_dir, temporary_stages
-from wheelyard.operators import changes, exposure, identities, intake, registers, reports, rules, slots, stats, stays, visits, wear, wheelsets
+from wheelyard.operators import changes, exposure, identities, intake, registers, reports, rules, slots, stats, stays, versions, visits, wear, wheelsets
 from wheelyard.plans.load import LoadResult, load_sheets, with_codes, write_load
 from wheelyard.plans.registers import write_edited_register, write_extended_register
 from wheelyard.sources.tables import Tables
@@ -141,6 +141,11 @@ def component_stays(spark: SparkSession, base: str) -> DataFrame:
     return stays.component_stays(_t(spark, base).repair_visits)
 
 
+def component_event_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Component events with the period in which each was known, to reproduce past reports."""
+    return versions.component_event_versions(_t(spark, base).repair_visits)
+
+
 def damage_trace(spark: SparkSession, base: str, carriage: int = 49999999, since: str = "2015-01-01") -> DataFrame:
     """Carriages that damage of one carriage may have reached through moved components."""
     return exposure.damage_trace(cut_lineage(component_stays(spark, base)), _t(spark, base).repair_visits, carriage,
