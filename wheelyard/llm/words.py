@@ -37,7 +37,9 @@ def comparable(text: Column) -> Column:
     script without spaces is a word.  A text without any word stays as it is.
     """
     spaced = F.regexp_replace(F.regexp_replace(text, _BETWEEN, " "), _UNSPACED, " $1 ")
-    return F.when(spaced.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), spaced).otherwise(text)
+    worded = F.when(spaced.rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), spaced).otherwise(text)
+    # texts of ASCII and Latin letters only stay as they are; the branch keeps Spark from spacing them all the same
+    return F.when(text.rlike(r"[\x80-\xBF\xD7\xF7\x{250}-\x{10FFFF}]"), worded).otherwise(text)
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
