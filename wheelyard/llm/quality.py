@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheelyard.llm.words import slices, text_bytes, word_hashes
+from wheelyard.llm.words import slices, word_hashes
 from wheelyard.session import cut_lineage
 
 STATISTICS = ("chars", "word_length", "upper", "digit", "symbol", "bar", "space", "distinct_words", "distinct_lines",

@@ -106,16 +106,12 @@ def _sources(parts: int):
             source = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
             later = ids[order] > ids[source]
             order, source = order[later], source[later]
-            out.append(_rows(1, key[order] % parts, _compact_later(key[order], at[order], key[source], at[source])))
+            out.append(_rows(1, key[order] % parts, [key[order], at[order], np.ones(len(order), np.int64), key[source], at[source]]))
         done = table.filter(pa.array(kinds == 1))
         return pa.Table.from_batches([*out, *done.to_batches()], table.schema) if out else done
     return run
 
 
-def _compact_later(key: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> list[np.ndarray]:
-    return [key, at, np.ones(len(key), np.int64), source, source_at]
-
-
 def _paths(table: pa.Table) -> pa.Table:
     """Paths of the documents of a part."""
     columns = joined(table, list("abcde"))
