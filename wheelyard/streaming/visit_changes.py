@@ -11,7 +11,6 @@ they are given when the result is read.
 from __future__ import annotations
 
 import json
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
