@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wheelyard.functions import dims
 from wheelyard.session import cut_lineage, ensure_checkpoint_dir, temporary_stages
-from wheelyard.operators import changes, exposure, identities, intake, registers, reports, rules, slots, stats, stays, versions, visits, wear, wheelsets
+from wheelyard.operators import changes, exposure, identities, intake, pairing, registers, reports, rules, slots, stats, stays, versions, visits, wear, wheelsets
 from wheelyard.plans.load import LoadResult, load_sheets, with_codes, write_load
 from wheelyard.plans.registers import write_edited_register, write_extended_register
 from wheelyard.sources.tables import Tables
@@ -123,6 +123,11 @@ def replacement_report(spark: SparkSession, base: str) -> DataFrame:
     return slots.replacement_report(recent, t.carriages, t.factories, t.code_dictionary)
 
 
+def component_pairings(spark: SparkSession, base: str) -> DataFrame:
+    """Each installed component beside the one whose place it took, for warranty claims and part swaps."""
+    return pairing.component_pairings(_t(spark, base).repair_visits)
+
+
 def latest_visit_components(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return slots.latest_visit_components(t.repair_visits, t.carriages, t.factories,
