@@ -30,7 +30,7 @@ from wheelyard.session import cut_lineage
 _WHITE = b" \t\n\v\f\r"
 _LETTERS = np.array([b not in _WHITE for b in range(256)])
 _BYTES = 8 << 20  # text that one task takes at a time
-_PART_BYTES = 16 << 20  # text whose edges meet in one part
+_PART_BYTES = 8 << 20  # text whose edges meet in one part
 _LAST = (1 << 63) - 1  # stands for a missing id: such documents are nobody's source
 _CHECK = (1 << 62) - 1
 
