@@ -12,6 +12,7 @@ import pytest
 
 from wheelyard.plans.load import archive_workbooks
 from wheelyard.sources.workbooks import parse_workbook, problems, read_workbooks, sheet_rows
+from wheelyard.streaming.sheet_intake import load_log, start_workbook_intake_stream
 
 WB = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
       'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
@@ -104,3 +105,33 @@ def test_archive_keeps_what_is_there(spark, tmp_path):
                 archive_workbooks(spark, str(new), str(tmp_path / "archive"), day)
     assert (tmp_path / "archive" / "2024-02-01" / "sheet.xlsx").read_text() == "one"
     assert (new / "sheet.xlsx").read_text() == "two"
+
+
+def test_stream_loads_each_arriving_workbook_once(spark, small, tmp_path):
+    """The sheets of a made-up delivery are those of the test table; a second one repeats a sheet and brings a bad file."""
+    cells = spark.read.parquet(f"{small}/sheet_cells.parquet").where("e is null").orderBy("source_file", "id").collect()
+    sheets = {}
+    for r in cells:
+        sheets.setdefault(r["source_file"], {})[r["id"]] = [r[c] for c in "abcd"]
+    names = sorted(sheets)[:6]
+    source, state, ckpt = (str(tmp_path / n) for n in ("source", "state", "ckpt"))
+    os.mkdir(source)
+
+    def deliver(name, sheet):
+        _write(os.path.join(source, name), [["h1", "h2", "h3", "h4"], *(row for _, row in sorted(sheet.items()))])
+
+    def load():
+        start_workbook_intake_stream(spark, source, small, state, ckpt).awaitTermination()
+        return [tuple(r) for r in load_log(spark, state).select("batch", "event", "source_file").collect()]
+
+    for name in names:
+        deliver(f"{name}.xlsx", sheets[name])
+    first = load()
+    loaded = {f for _, event, f in first if event == "loaded"}
+    assert loaded and {b for b, *_ in first} == {0}
+    again = sorted(loaded)[0]
+    deliver(f"again {again}", sheets[again.removesuffix(".xlsx")])
+    (tmp_path / "source" / "bad.xlsx").write_text("made-up text: this is no workbook")
+    second = [r for r in load() if r[0] == 1]
+    assert {(1, "unreadable", "bad.xlsx"), (1, "already_loaded", f"again {again}")} <= set(second)
+    assert not loaded & {f for _, _, f in second}

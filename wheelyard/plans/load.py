@@ -126,7 +126,13 @@ def with_codes(result: LoadResult) -> LoadResult:
 def load_workbooks(spark: SparkSession, folder: str, mapping_rules: DataFrame, intake_log: DataFrame, visits: DataFrame,
                    factories: DataFrame, loaded_at: _dt.datetime | None = None) -> LoadResult:
     """Load the ``*.xlsx`` workbooks of ``folder``; those that cannot be read are logged and skipped."""
-    parsed = cut_lineage(workbooks.read_workbooks(spark, folder))
+    return load_parsed(workbooks.read_workbooks(spark, folder), mapping_rules, intake_log, visits, factories, loaded_at)
+
+
+def load_parsed(parsed: DataFrame, mapping_rules: DataFrame, intake_log: DataFrame, visits: DataFrame,
+                factories: DataFrame, loaded_at: _dt.datetime | None = None) -> LoadResult:
+    """Load parsed workbooks, with a log row for each one that could not be read."""
+    parsed = cut_lineage(parsed)
     result = load_sheets(workbooks.sheet_rows(parsed), mapping_rules, intake_log, visits, factories, loaded_at)
     null = F.lit(None).cast("string")
     unread = workbooks.problems(parsed).select(
