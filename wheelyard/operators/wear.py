@@ -44,7 +44,7 @@ def wheel_wear_trend(sightings: DataFrame, as_of: _dt.date = config.AS_OF) -> Da
 def wheelset_survival(lifetimes: DataFrame) -> DataFrame:
     """Share of each maker's wheel sets still in service at every age at which one was removed (Kaplan-Meier).
 
-    ``lifetimes`` are those of :func:`wheelsets.wheelset_lifetime`.  A wheel set counts
+    ``lifetimes`` are those of :func:`wheelsets.wheelset_lifetime`, counted or not.  A wheel set counts
     once, up to its first removal; sets still running count as at risk up to their
     present age.  Sets without a serial or with a negative age are left out.
     """
