@@ -23,9 +23,9 @@ def component_stays(visits: DataFrame) -> DataFrame:
     date and load number.  Undated visits and serials without a digit take no
     part.  ``next_carriage_code`` is NULL for the latest stay.
     """
+    # sent once by component and day, for the runs of a day and for its place among the days
     seen = (visit_slots_long(visits).where(has_digit("serial") & F.col("repair_date_iso").isNotNull())
-            .groupBy(*COMPONENT, "repair_date_iso", "order_number", "carriage_code")
-            .agg(F.count(F.lit(1)).alias("n")))
+            .select(*COMPONENT, "repair_date_iso", "order_number", "carriage_code").repartition(*COMPONENT, "repair_date_iso"))
     day = Window.partitionBy(*COMPONENT, "repair_date_iso").orderBy("order_number", "carriage_code")
     moved = F.coalesce(F.lag("carriage_code").over(day) != F.col("carriage_code"), F.lit(True))
     runs = (seen.select("*", moved.cast("int").alias("moved"), F.lead("carriage_code").over(day).alias("follows"))
@@ -45,7 +45,7 @@ def component_stays(visits: DataFrame) -> DataFrame:
     return (runs.join(days, [*COMPONENT, "repair_date_iso"])
             .groupBy(*COMPONENT, (F.col("earlier") + F.col("run")).cast("int").alias("stay_no"), "carriage_code")
             .agg(F.min("repair_date_iso").alias("first_date_iso"), F.max("repair_date_iso").alias("last_date_iso"),
-                 F.sum("n").alias("sightings"),
+                 F.count(F.lit(1)).alias("sightings"),
                  F.max(F.when(follows != F.col("carriage_code"), follows)).alias("next_carriage_code"))
             .select(*COMPONENT, "stay_no", "carriage_code", "first_date_iso", "last_date_iso", "sightings",
                     "next_carriage_code"))
