@@ -26,7 +26,7 @@ class Cleanup:
 
 
 def corrected_serials(visits: DataFrame) -> DataFrame:
-    """Visits whose evidently mistyped serials are replaced; ``{slot}_stored`` keeps what was there.
+    """Number, carriage, date and serials of visits, evidently mistyped serials replaced; ``{slot}_stored`` keeps what was there.
 
     A serial is mistyped when the previous and the next visit of the carriage
     agree on another one in the same slot, and the two look alike or differ
@@ -41,8 +41,7 @@ def corrected_serials(visits: DataFrame) -> DataFrame:
         wrong = ((F.col(f"prev_{s}") == F.col(f"next_{s}")) & (F.col(s) != F.col(f"prev_{s}"))
                  & has_digit(s) & has_digit(f"prev_{s}") & F.expr(f"({own} = {other} OR {near_sql(own, other)})"))
         fixes.append(F.when(wrong, F.col(f"prev_{s}")).otherwise(F.col(s)).alias(s))
-    fixed = digits.select("order_number", *fixes)
-    return visits.withColumnsRenamed({s: f"{s}_stored" for s in SERIALS}).join(fixed, "order_number")
+    return digits.select("order_number", "carriage_code", "repair_date_iso", *fixes, *[F.col(s).alias(f"{s}_stored") for s in SERIALS])
 
 
 def clean_history(visits: DataFrame) -> Cleanup:
@@ -59,7 +58,8 @@ def clean_history(visits: DataFrame) -> Cleanup:
     same = [loads[c].eqNullSafe(kept[c]) for c in ("carriage_code", "repair_date", "type", "site")]
     repeats = loads.join(kept, [*same, loads["order_number"] > kept["kept_order_number"]]).select(
         "order_number", "kept_order_number")
-    history = analysed_history(cut_lineage(corrected_serials(remaining)), scores=False)
+    # only the narrow columns are written between; whole visits meet corrections and codes once
+    history = analysed_history(dated, scores=False, serials=cut_lineage(corrected_serials(remaining)))
     return Cleanup(judged.where(F.col("problem").isNotNull()), repeats, history)
 
 
