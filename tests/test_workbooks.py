@@ -107,6 +107,29 @@ def test_archive_keeps_what_is_there(spark, tmp_path):
     assert (new / "sheet.xlsx").read_text() == "two"
 
 
+def test_archive_moves_the_other_workbooks_if_one_name_is_taken(spark, tmp_path):
+    new, day = tmp_path / "new", dt.date(2024, 2, 1)
+    archive = tmp_path / "archive" / "2024-02-01"
+    new.mkdir()
+    archive.mkdir(parents=True)
+    (archive / "a.xlsx").write_text("archived before")
+    for name in ("a.xlsx", "b c.xlsx", "d.xlsx", "notes.txt"):
+        (new / name).write_text(name)
+    with pytest.raises(FileExistsError):
+        archive_workbooks(spark, str(new), str(tmp_path / "archive"), day)
+    assert {f.name: f.read_text() for f in archive.glob("*.xlsx")} == {
+        "a.xlsx": "archived before", "b c.xlsx": "b c.xlsx", "d.xlsx": "d.xlsx"}
+    assert sorted(f.name for f in new.glob("[a-z]*")) == ["a.xlsx", "notes.txt"]
+
+
+def test_many_small_workbooks_share_a_task(spark, tmp_path):
+    parts = 3 * spark.sparkContext.defaultParallelism
+    for i in range(40 * parts):
+        (tmp_path / f"{i}.xlsx").write_text("made-up text: this is no workbook")
+    parsed = read_workbooks(spark, str(tmp_path))
+    assert parsed.rdd.getNumPartitions() <= parts and parsed.count() == 40 * parts
+
+
 def test_stream_loads_each_arriving_workbook_once(spark, small, tmp_path):
     """The sheets of a made-up delivery are those of the test table; a second one repeats a sheet and brings a bad file."""
     cells = spark.read.parquet(f"{small}/sheet_cells.parquet").where("e is null").orderBy("source_file", "id").collect()
