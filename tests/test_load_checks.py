@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import visits_df
 from test_sheet_parts import PARTIAL, PATTERNS, WHOLE
 from wheelyard.operators import intake
+from wheelyard.plans.load import REGISTER_COLUMNS, load_sheets
 
 REGISTER = ("order_number long, carriage_number string, last_maintenance_date string, last_maintenance_type string, "
             "last_maintenance_factory string, performed int")
+NUMBERS = {"order_number": "long", "carriage_build_year": "int", "performed": "int"}
 
 
 def sheet(carriage, date="01.02.2020", site="12"):
@@ -70,3 +73,17 @@ def test_log(load):
         ("warning", "already_loaded", "b", "2", "01.02.2020"), ("warning", "duplicate", "a_v1", "1", "01.02.2020")]
     nothing = intake.load_outcome_log(*(load[k].limit(0) for k in ("reconciled", "assets", "loaded", "duplicates")), new.limit(0))
     assert found(nothing) == [("info", "nothing_to_load", None, None, None)]
+
+
+def test_load_reads_the_deliveries_once(spark, load, tmp_path, monkeypatch):
+    """Every step after the scan reads the sheet rows that the scan wrote, not the deliveries again."""
+    load["cells"].withColumn("file_mtime", F.lit(dt.datetime(2020, 3, 1)).cast("timestamp_ntz")).write.parquet(str(tmp_path / "cells"))
+    delivered, read = spark.read.parquet(str(tmp_path / "cells")), []
+    for step in ("sheet_asset_ids", "sheet_sections", "sheet_blocks"):
+        monkeypatch.setattr(intake, step, lambda cells, patterns, run=getattr(intake, step): read.append(cells) or run(cells, patterns))
+    rules = spark.createDataFrame(list(PATTERNS.items()), "key string, initial string")
+    register = spark.createDataFrame([], ", ".join(f"{c} {'string' if c not in NUMBERS else NUMBERS[c]}" for c in REGISTER_COLUMNS))
+    sites = spark.createDataFrame([("0012", "North")], "factory_code string, factory_name string")
+    result = load_sheets(delivered, rules, register, load["visits"], sites)
+    assert sorted(r[0] for r in result.new_visits.select("carriage_code").collect()) == [1, 2, 4, 5]
+    assert len(read) == 3 and not {f for cells in read for f in cells.inputFiles()} & set(delivered.inputFiles())
